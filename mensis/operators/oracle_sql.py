@@ -188,3 +188,195 @@ ranked AS (
 )
 SELECT area_id, month, food_cpi_yoy, CAST(recency AS INTEGER) AS recency FROM ranked WHERE recency <= 24
 """
+
+# Indicators screened for lead-lag correlation, in ranking tie order.
+_INDICATORS = [
+    "fx_official", "fx_chg_3m", "pms_price", "diesel_price", "fuel_shock_3m", "world_food_index",
+    "cereals", "oils", "global_food_shock_3m", "rainfall_mm", "rainfall_anomaly",
+]
+_MATRIX = [
+    "food_cpi_yoy", "fx_official", "fx_chg_3m", "fx_chg_6m", "pms_price", "diesel_price", "fuel_shock_3m",
+    "world_food_index", "cereals", "oils", "global_food_shock_3m", "rainfall_mm", "rainfall_anomaly",
+    "food_cpi_lag1", "food_cpi_lag3", "food_cpi_lag6",
+]
+_DRIVERS = ["fx_chg_3m", "fuel_shock_3m", "global_food_shock_3m", "rainfall_anomaly", "fx_chg_6m", "cereals_shock_3m"]
+
+CROSS_CORRELATION_CTE = f"""
+{FEATURES_CTE},
+xc_long AS (
+  SELECT area_id, month, y, indicator, x FROM (
+    SELECT area_id, month, food_cpi_yoy AS y, {", ".join(_INDICATORS)} FROM features
+  ) UNPIVOT (x FOR indicator IN ({", ".join(_INDICATORS)}))
+  WHERE y IS NOT NULL AND x IS NOT NULL
+),
+xc_pos AS (
+  SELECT *, row_number() OVER (PARTITION BY area_id, indicator ORDER BY month) - 1 AS p FROM xc_long
+),
+xc_lags AS (SELECT CAST(range AS INTEGER) AS lag FROM range(-6, 13)),
+xc_pairs AS (
+  SELECT a.area_id, a.indicator, l.lag, a.y, b.x
+  FROM xc_pos a CROSS JOIN xc_lags l
+  JOIN xc_pos b ON b.area_id = a.area_id AND b.indicator = a.indicator AND b.p = a.p + l.lag
+),
+xc_stats AS (
+  SELECT area_id, indicator, lag, count(*) AS n_pairs,
+    CASE WHEN count(*) >= 20 AND var_pop(y) > 0 AND var_pop(x) > 0 THEN greatest(-1.0, least(1.0, corr(y, x))) END AS r
+  FROM xc_pairs GROUP BY ALL
+),
+xc_grid AS (
+  SELECT a.area_id, i.indicator, l.lag
+  FROM (SELECT DISTINCT area_id FROM areas) a
+  CROSS JOIN (SELECT unnest([{", ".join(repr(i) for i in _INDICATORS)}]) AS indicator) i
+  CROSS JOIN xc_lags l
+),
+cross_correlation AS (
+  SELECT g.area_id, g.indicator, g.lag, COALESCE(s.n_pairs, 0) AS n_pairs, s.r
+  FROM xc_grid g LEFT JOIN xc_stats s USING (area_id, indicator, lag)
+),
+best_lead AS (
+  SELECT area_id, indicator, lag AS best_lag, r FROM (
+    SELECT *, row_number() OVER (PARTITION BY area_id, indicator ORDER BY abs(r) DESC, lag ASC) AS k
+    FROM cross_correlation WHERE lag BETWEEN -6 AND 0 AND r IS NOT NULL
+  ) WHERE k = 1
+)
+"""
+
+CROSS_CORRELATION_SQL = f"WITH {CROSS_CORRELATION_CTE} SELECT * FROM cross_correlation"
+
+BEST_LEAD_SQL = f"WITH {CROSS_CORRELATION_CTE} SELECT * FROM best_lead"
+
+BEST_STRICT_LEAD_SQL = f"""
+WITH {CROSS_CORRELATION_CTE}
+SELECT area_id, indicator, lag AS best_lag, r FROM (
+  SELECT *, row_number() OVER (PARTITION BY area_id, indicator ORDER BY abs(r) DESC, r DESC, lag DESC) AS k
+  FROM cross_correlation WHERE lag BETWEEN -6 AND -1 AND r IS NOT NULL
+) WHERE k = 1
+"""
+
+RANK_INDICATORS_SQL = f"""
+WITH {CROSS_CORRELATION_CTE},
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY area_id ORDER BY abs(r) DESC,
+    list_position([{", ".join(repr(i) for i in _INDICATORS)}], indicator)) AS INTEGER) AS rank
+  FROM best_lead
+)
+SELECT area_id, rank, indicator, best_lag, r, CASE WHEN best_lag < 0 THEN 'leads' ELSE 'lags' END AS direction
+FROM ranked WHERE rank <= 8
+"""
+
+_MATRIX_CELLS = ", ".join(
+    f"{{'col_a': '{a}', 'col_b': '{b}', 'xa': CAST({a} AS DOUBLE), 'xb': CAST({b} AS DOUBLE)}}"
+    for i, a in enumerate(_MATRIX)
+    for b in _MATRIX[: i + 1]
+)
+
+CORRELATION_MATRIX_SQL = f"""
+WITH {FEATURES_CTE},
+cells AS (SELECT area_id, unnest([{_MATRIX_CELLS}]) AS c FROM features),
+flat AS (SELECT area_id, c.col_a, c.col_b, c.xa, c.xb FROM cells)
+SELECT area_id, col_a, col_b,
+  count(*) FILTER (WHERE xa IS NOT NULL AND xb IS NOT NULL) AS n,
+  CASE WHEN count(*) FILTER (WHERE xa IS NOT NULL AND xb IS NOT NULL) >= 2
+        AND var_pop(xa) FILTER (WHERE xb IS NOT NULL) > 0 AND var_pop(xb) FILTER (WHERE xa IS NOT NULL) > 0
+       THEN greatest(-1.0, least(1.0, corr(xa, xb))) END AS r
+FROM flat GROUP BY ALL
+"""
+
+AUTOCORRELATION_CTE = f"""
+{ALIGNED_PANEL_CTE},
+ac_x AS (
+  SELECT area_id, month, food_cpi_yoy AS x FROM panel WHERE food_cpi_yoy IS NOT NULL
+),
+ac_c AS (
+  SELECT area_id, x - avg(x) OVER (PARTITION BY area_id) AS d,
+    row_number() OVER (PARTITION BY area_id ORDER BY month) - 1 AS p,
+    count(*) OVER (PARTITION BY area_id) AS n,
+    min(x) OVER (PARTITION BY area_id) = max(x) OVER (PARTITION BY area_id) AS const
+  FROM ac_x
+),
+ac_k AS (SELECT CAST(range AS INTEGER) AS k FROM range(0, 25)),
+ac_num AS (
+  SELECT a.area_id, k.k, sum(a.d * b.d) AS num
+  FROM ac_c a CROSS JOIN ac_k k JOIN ac_c b ON b.area_id = a.area_id AND b.p = a.p - k.k
+  GROUP BY ALL
+),
+ac_den AS (
+  SELECT area_id, sum(d * d) AS den, any_value(n) AS n, bool_or(const) AS const FROM ac_c GROUP BY area_id
+),
+autocorrelation AS (
+  SELECT d.area_id, k.k AS lag,
+    CASE WHEN d.const THEN 0.0 ELSE COALESCE(num.num / NULLIF(d.den, 0), 0.0) END AS acf,
+    1.96 / sqrt(d.n) AS band
+  FROM ac_den d CROSS JOIN ac_k k LEFT JOIN ac_num num ON num.area_id = d.area_id AND num.k = k.k
+)
+"""
+
+AUTOCORRELATION_SQL = f"""
+WITH {AUTOCORRELATION_CTE}
+SELECT area_id, lag, acf, band, abs(acf) > band AS significant FROM autocorrelation
+"""
+
+ACF_HALF_LIFE_SQL = f"""
+WITH {AUTOCORRELATION_CTE}
+SELECT area_id, CAST(min(lag) FILTER (WHERE lag >= 1 AND acf < 0.5) AS INTEGER) AS half_life,
+       max(acf) FILTER (WHERE lag = 12) AS acf_12
+FROM autocorrelation GROUP BY area_id
+"""
+
+DRIVER_REGRESSION_CTE = f"""
+{FEATURES_CTE},
+dr_long AS (
+  SELECT area_id, y, driver, x FROM (
+    SELECT area_id, food_cpi_yoy AS y, {", ".join(_DRIVERS)} FROM features
+  ) UNPIVOT INCLUDE NULLS (x FOR driver IN ({", ".join(_DRIVERS)}))
+),
+driver_regression AS (
+  SELECT area_id, driver,
+    count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS n,
+    CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0
+         THEN greatest(-1.0, least(1.0, corr(y, x))) END AS r,
+    CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0 THEN regr_slope(y, x) END AS slope,
+    CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0 THEN regr_intercept(y, x) END AS intercept,
+    min(x) FILTER (WHERE y IS NOT NULL) AS x_min,
+    max(x) FILTER (WHERE y IS NOT NULL) AS x_max
+  FROM dr_long GROUP BY ALL
+)
+"""
+
+DRIVER_REGRESSION_SQL = f"WITH {DRIVER_REGRESSION_CTE} SELECT * FROM driver_regression"
+
+TREND_LINE_SQL = f"""
+WITH {DRIVER_REGRESSION_CTE}
+SELECT area_id, driver, CAST(j.range AS INTEGER) AS point, x_min + j.range * (x_max - x_min) / 99 AS x,
+       intercept + slope * (x_min + j.range * (x_max - x_min) / 99) AS fitted
+FROM driver_regression CROSS JOIN range(0, 100) j WHERE slope IS NOT NULL
+"""
+
+CLASS_DISTRIBUTION_SQL = f"""
+WITH {ALIGNED_PANEL_CTE},
+classes AS (
+  SELECT area_id,
+    CASE WHEN food_cpi_yoy < 15 THEN 'Low' WHEN food_cpi_yoy <= 25 THEN 'Elevated' WHEN food_cpi_yoy > 25 THEN 'High' END AS risk_class
+  FROM panel
+),
+counted AS (SELECT area_id, risk_class, count(*) AS months FROM classes WHERE risk_class IS NOT NULL GROUP BY area_id, risk_class)
+SELECT area_id, risk_class, months, 100.0 * months / sum(months) OVER (PARTITION BY area_id) AS pct FROM counted
+"""
+
+SERIES_PEAK_CTE = f"""
+{ALIGNED_PANEL_CTE},
+series_peak AS (
+  SELECT area_id, month AS peak_month, food_cpi_yoy AS peak_value FROM (
+    SELECT *, row_number() OVER (PARTITION BY area_id ORDER BY food_cpi_yoy DESC, month ASC) AS k
+    FROM panel WHERE food_cpi_yoy IS NOT NULL
+  ) WHERE k = 1
+)
+"""
+
+SERIES_PEAK_SQL = f"WITH {SERIES_PEAK_CTE} SELECT * FROM series_peak"
+
+REPORT_LABELS_SQL = f"""
+WITH {SERIES_PEAK_CTE}
+SELECT area_id, strftime(peak_month, '%b %Y') AS peak_label, printf('%.1f%%', round(peak_value, 1)) AS value_label
+FROM series_peak
+"""
