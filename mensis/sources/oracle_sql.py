@@ -204,3 +204,57 @@ world_monthly AS (
 """
 
 INGEST_WORLD_SHEETS_SQL = f"WITH {WORLD_MONTHLY_CTE} SELECT * FROM world_monthly"
+
+LOCAL_PRICE_INFLATION_SQL = f"""
+WITH {CLEAN_QUOTES_CTE}, {MONTHLY_PRICES_CTE}
+SELECT m.area_id, m.commodity, m.month, m.price, (m.price / NULLIF(e.price, 0) - 1) * 100 AS yoy
+FROM monthly_prices m LEFT JOIN monthly_prices e
+  ON e.area_id = m.area_id AND e.commodity = m.commodity AND e.month = CAST(m.month - INTERVAL 12 MONTH AS DATE)
+"""
+
+QUOTE_GAP_MONTHS_SQL = f"""
+WITH {CLEAN_QUOTES_CTE}, {MONTHLY_PRICES_CTE},
+spans AS (
+  SELECT area_id, commodity, min(month) AS lo, max(month) AS hi FROM monthly_prices WHERE price IS NOT NULL GROUP BY ALL
+),
+months AS (
+  SELECT area_id, commodity, CAST(unnest(generate_series(lo::TIMESTAMP, hi::TIMESTAMP, INTERVAL 1 MONTH)) AS DATE) AS month FROM spans
+)
+SELECT m.area_id, m.commodity, m.month FROM months m
+WHERE NOT EXISTS (SELECT 1 FROM monthly_prices p WHERE p.area_id = m.area_id AND p.commodity = m.commodity
+                  AND p.month = m.month AND p.price IS NOT NULL)
+"""
+
+SOURCE_STATUS_SQL = f"""
+WITH {CLEAN_QUOTES_CTE}, {FX_MONTHLY_CTE}, {RAIN_MONTHLY_CTE}, {CPI_MONTHLY_CTE}, {WORLD_MONTHLY_CTE},
+fuel AS (SELECT DISTINCT area_id, CAST(date_trunc('month', obs_date) AS DATE) AS month FROM clean_quotes WHERE commodity IN ('pms', 'ago')),
+counted AS (
+  SELECT 'food_cpi' AS source, count(*) AS rows, min(month) AS first_month, max(month) AS last_month FROM cpi_monthly
+  UNION ALL SELECT 'fx', count(*), min(month), max(month) FROM fx_monthly
+  UNION ALL SELECT 'fuel', count(*), min(month), max(month) FROM fuel
+  UNION ALL SELECT 'rainfall', count(*), min(month), max(month) FROM rain_monthly
+  UNION ALL SELECT 'world_food', count(DISTINCT month), min(month), max(month) FROM cell_values WHERE sheet = 'world_food_index'
+  UNION ALL SELECT 'commodities', count(DISTINCT month), min(month), max(month) FROM cell_values WHERE sheet = 'commodity_prices'
+)
+SELECT source, rows > 0 AS loaded, rows, first_month, last_month FROM counted
+"""
+
+STREAM_MONTHLY_PRICES_SQL = f"""
+WITH {CLEAN_QUOTES_CTE},
+on_time AS (
+  SELECT * FROM clean_quotes
+  WHERE epoch_us(received_at) < CAST(epoch(CAST(date_trunc('month', obs_date) + INTERVAL 2 MONTH AS DATE)::TIMESTAMP) AS BIGINT) * 1000000
+)
+SELECT area_id, commodity, CAST(date_trunc('month', obs_date) AS DATE) AS month,
+       avg(price) AS price, count(*) AS n_quotes, count(price) AS n_priced
+FROM on_time GROUP BY ALL
+"""
+
+STREAM_FX_JUMP_ALERTS_SQL = f"""
+WITH {FX_MONTHLY_CTE}
+SELECT m.area_id, m.month, m.fx_official, (m.fx_official / e.fx_official - 1) * 100 AS change
+FROM fx_monthly m JOIN fx_monthly e
+  ON e.area_id = m.area_id AND e.month = CAST(m.month - INTERVAL 3 MONTH AS DATE)
+WHERE m.fx_official IS NOT NULL AND e.fx_official IS NOT NULL AND e.fx_official <> 0
+  AND (m.fx_official / e.fx_official - 1) * 100 > 10
+"""
