@@ -82,7 +82,7 @@ def pct_change(x: Column, base: Column) -> Column:
 
 def risk_class(c: str | Column, low: float = 15.0, high: float = 25.0) -> Column:
     """Panel rule: Low below ``low``, Elevated from low to high inclusive, High above."""
-    c = as_col(c)
+    c = settled(c)
     return (
         F.when(c < low, "Low")
         .when(c <= high, "Elevated")
@@ -92,14 +92,14 @@ def risk_class(c: str | Column, low: float = 15.0, high: float = 25.0) -> Column
 
 def risk_zone(c: str | Column, low: float = 15.0, high: float = 25.0) -> Column:
     """Reporting rule: Low up to and including ``low``, Elevated up to ``high``, High above."""
-    c = as_col(c)
+    c = settled(c)
     return F.when(c <= low, "Low").when(c <= high, "Elevated").when(c > high, "High")
 
 
 def zone_excess(c: str | Column, low: float = 15.0, high: float = 25.0) -> Column:
     """Excess over the reporting zone's floor; null for Low and for null input."""
-    c = as_col(c)
-    return F.when(c > high, c - high).when(c > low, c - low)
+    c, s = as_col(c), settled(c)
+    return F.when(s > high, c - high).when(s > low, c - low)
 
 
 def probability_band(c: str | Column) -> Column:
@@ -107,6 +107,17 @@ def probability_band(c: str | Column) -> Column:
     return F.when(c < 0.3, "Low").when(c < 0.6, "Moderate").when(c >= 0.6, "High")
 
 
+# Threshold tests compare values rounded to this many decimals, so a value
+# that equals a cutoff in exact arithmetic (4.4 against a mean of 5.5 is an
+# anomaly of exactly -0.2) is not pushed across it by binary rounding.
+COMPARE_DECIMALS = 9
+
+
+def settled(c: str | Column) -> Column:
+    """The value as compared against thresholds (rounded to COMPARE_DECIMALS)."""
+    return F.round(as_col(c), COMPARE_DECIMALS)
+
+
 def flag(cond: Column) -> Column:
     """0/1 integer flag; a null condition gives 0."""
     return F.when(cond, 1).otherwise(0).cast("int")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mensis.functions.columns import flag, pct_change, risk_class, risk_zone, zone_excess
+from mensis.functions.columns import flag, pct_change, risk_class, risk_zone, settled, zone_excess
 from mensis.operators.panel import KEY, aligned_monthly_panel, month_spine
 from mensis.sources.tables import table
 
@@ -80,9 +80,9 @@ def lead_target_columns(target: str = "food_cpi_yoy", keys: tuple[str, ...] = (K
 
 def shock_flag_columns() -> dict[str, Column]:
     return {
-        "fx_depreciation_flag": flag(F.col("fx_chg_3m") > FX_SHOCK),
-        "fuel_shock_flag": flag(F.col("fuel_shock_3m") > FUEL_SHOCK),
-        "drought_flag": flag(F.col("rainfall_anomaly") < DROUGHT),
+        "fx_depreciation_flag": flag(settled("fx_chg_3m") > FX_SHOCK),
+        "fuel_shock_flag": flag(settled("fuel_shock_3m") > FUEL_SHOCK),
+        "drought_flag": flag(settled("rainfall_anomaly") < DROUGHT),
     }
 
 

@@ -16,7 +16,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mensis.functions.columns import probability_band, risk_class
+from mensis.functions.columns import probability_band, risk_class, settled
 from mensis.operators.boosting import fit_predict_proba
 from mensis.operators.features import HORIZONS, MODEL_FEATURES, feature_panel
 from mensis.operators.panel import KEY
@@ -336,7 +336,7 @@ def risk_probability_of(rows: DataFrame, threshold: float = HIGH_RISK, min_posit
     a grouped pandas task, so the work spreads over areas and folds.
     """
     folds = fold_rows(rows.where(F.col("horizon") == 3)).withColumn(
-        "label", (F.col("y") > threshold).cast("int")
+        "label", (settled("y") > threshold).cast("int")
     )
     folds = standardize_pooled(folds, [KEY, "fold"])
     positives = (

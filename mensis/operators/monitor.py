@@ -15,6 +15,7 @@ from mensis.functions.columns import (
     pct_change,
     risk_class,
     risk_zone,
+    settled,
 )
 from mensis.operators.features import (
     DROUGHT,
@@ -49,12 +50,12 @@ GAUGE_CEILING = 45.0
 def alert_rules() -> list[tuple[str, str, Column]]:
     """(rule, tested column, firing condition); null never fires."""
     m = F.month("month")
-    dry = F.col("rainfall_anomaly") < DROUGHT
+    dry = settled("rainfall_anomaly") < DROUGHT
     return [
-        ("fx_3m", "fx_chg_3m", F.col("fx_chg_3m") > FX_SHOCK),
-        ("petrol_3m", "fuel_shock_3m", F.col("fuel_shock_3m") > FUEL_SHOCK),
-        ("diesel_3m", "diesel_shock_3m", F.col("diesel_shock_3m") > FUEL_SHOCK),
-        ("cereals_3m", "cereals_shock_3m", F.col("cereals_shock_3m") > CEREALS_SHOCK),
+        ("fx_3m", "fx_chg_3m", settled("fx_chg_3m") > FX_SHOCK),
+        ("petrol_3m", "fuel_shock_3m", settled("fuel_shock_3m") > FUEL_SHOCK),
+        ("diesel_3m", "diesel_shock_3m", settled("diesel_shock_3m") > FUEL_SHOCK),
+        ("cereals_3m", "cereals_shock_3m", settled("cereals_shock_3m") > CEREALS_SHOCK),
         ("dry_season", "rainfall_anomaly", dry & m.isin(*DRY_SEASON)),
         ("planting_dry", "rainfall_anomaly", dry & m.isin(*PLANTING_SEASON)),
     ]
@@ -62,7 +63,7 @@ def alert_rules() -> list[tuple[str, str, Column]]:
 
 def alerts_of(fp: DataFrame) -> DataFrame:
     """One row per (area, month, rule) fired, with the tested value."""
-    pressure = F.coalesce(F.col("fx_chg_3m") > FX_SHOCK, F.lit(False))
+    pressure = F.coalesce(settled("fx_chg_3m") > FX_SHOCK, F.lit(False))
     fired = F.array_compact(
         F.array(
             *[
@@ -292,9 +293,9 @@ def scenario_forecast_of(fp: DataFrame, coefs: DataFrame, defs: list[tuple[str,
     stage1 = exploded.withColumns({**shocked, **recomputed, "rainfall_anomaly": anomaly})
     stage2 = stage1.withColumns(
         {
-            "fx_depreciation_flag": flag(F.col("fx_chg_3m") > FX_SHOCK),
-            "fuel_shock_flag": flag(F.col("fuel_shock_3m") > FUEL_SHOCK),
-            "drought_flag": flag(F.col("rainfall_anomaly") < DROUGHT),
+            "fx_depreciation_flag": flag(settled("fx_chg_3m") > FX_SHOCK),
+            "fuel_shock_flag": flag(settled("fuel_shock_3m") > FUEL_SHOCK),
+            "drought_flag": flag(settled("rainfall_anomaly") < DROUGHT),
         }
     )
     scored = stage2.join(coefs.drop("n_train"), KEY).withColumn("forecast", ridge_prediction(MODEL_FEATURES))

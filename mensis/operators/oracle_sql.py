@@ -73,9 +73,9 @@ derived AS (
 ),
 features AS (
   SELECT *,
-    CASE WHEN fx_chg_3m > 10 THEN 1 ELSE 0 END AS fx_depreciation_flag,
-    CASE WHEN fuel_shock_3m > 15 THEN 1 ELSE 0 END AS fuel_shock_flag,
-    CASE WHEN rainfall_anomaly < -0.20 THEN 1 ELSE 0 END AS drought_flag
+    CASE WHEN round(fx_chg_3m, 9) > 10.0::DOUBLE THEN 1 ELSE 0 END AS fx_depreciation_flag,
+    CASE WHEN round(fuel_shock_3m, 9) > 15.0::DOUBLE THEN 1 ELSE 0 END AS fuel_shock_flag,
+    CASE WHEN round(rainfall_anomaly, 9) < -0.2::DOUBLE THEN 1 ELSE 0 END AS drought_flag
   FROM derived
 )
 """
@@ -103,15 +103,15 @@ WITH {FEATURES_CTE} SELECT area_id, month, fx_depreciation_flag, fuel_shock_flag
 RISK_CLASS_MONTHS_SQL = f"""
 WITH {ALIGNED_PANEL_CTE}
 SELECT area_id, month, food_cpi_yoy,
-  CASE WHEN food_cpi_yoy < 15 THEN 'Low' WHEN food_cpi_yoy <= 25 THEN 'Elevated' WHEN food_cpi_yoy > 25 THEN 'High' END AS risk_class
+  CASE WHEN round(food_cpi_yoy, 9) < 15 THEN 'Low' WHEN round(food_cpi_yoy, 9) <= 25 THEN 'Elevated' WHEN round(food_cpi_yoy, 9) > 25 THEN 'High' END AS risk_class
 FROM panel
 """
 
 RISK_ZONE_EXCESS_SQL = f"""
 WITH {ALIGNED_PANEL_CTE}
 SELECT area_id, month,
-  CASE WHEN food_cpi_yoy <= 15 THEN 'Low' WHEN food_cpi_yoy <= 25 THEN 'Elevated' WHEN food_cpi_yoy > 25 THEN 'High' END AS zone,
-  CASE WHEN food_cpi_yoy > 25 THEN food_cpi_yoy - 25 WHEN food_cpi_yoy > 15 THEN food_cpi_yoy - 15 END AS excess
+  CASE WHEN round(food_cpi_yoy, 9) <= 15 THEN 'Low' WHEN round(food_cpi_yoy, 9) <= 25 THEN 'Elevated' WHEN round(food_cpi_yoy, 9) > 25 THEN 'High' END AS zone,
+  CASE WHEN round(food_cpi_yoy, 9) > 25 THEN food_cpi_yoy - 25 WHEN round(food_cpi_yoy, 9) > 15 THEN food_cpi_yoy - 15 END AS excess
 FROM panel
 """
 
@@ -356,7 +356,7 @@ CLASS_DISTRIBUTION_SQL = f"""
 WITH {ALIGNED_PANEL_CTE},
 classes AS (
   SELECT area_id,
-    CASE WHEN food_cpi_yoy < 15 THEN 'Low' WHEN food_cpi_yoy <= 25 THEN 'Elevated' WHEN food_cpi_yoy > 25 THEN 'High' END AS risk_class
+    CASE WHEN round(food_cpi_yoy, 9) < 15 THEN 'Low' WHEN round(food_cpi_yoy, 9) <= 25 THEN 'Elevated' WHEN round(food_cpi_yoy, 9) > 25 THEN 'High' END AS risk_class
   FROM panel
 ),
 counted AS (SELECT area_id, risk_class, count(*) AS months FROM classes WHERE risk_class IS NOT NULL GROUP BY area_id, risk_class)

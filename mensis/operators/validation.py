@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mensis.functions.columns import settled
 from mensis.operators.features import HORIZONS, MODEL_FEATURES, feature_panel
 from mensis.operators.panel import KEY, aligned_monthly_panel
 from mensis.operators.features import lead_target_columns
@@ -181,7 +182,7 @@ def naive_forecast_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flag_large_errors(preds: DataFrame, tolerance: float = LARGE_ERROR) -> DataFrame:
     residual = F.col("prediction") - F.col("actual")
-    return preds.withColumns({"residual": residual, "large": F.abs(residual) > tolerance})
+    return preds.withColumns({"residual": residual, "large": settled(F.abs(residual)) > tolerance})
 
 
 def naive_forecast_errors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -256,5 +256,5 @@ SELECT m.area_id, m.month, m.fx_official, (m.fx_official / e.fx_official - 1) *
 FROM fx_monthly m JOIN fx_monthly e
   ON e.area_id = m.area_id AND e.month = CAST(m.month - INTERVAL 3 MONTH AS DATE)
 WHERE m.fx_official IS NOT NULL AND e.fx_official IS NOT NULL AND e.fx_official <> 0
-  AND (m.fx_official / e.fx_official - 1) * 100 > 10
+  AND round((m.fx_official / e.fx_official - 1) * 100, 9) > 10.0::DOUBLE
 """

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from mensis.functions.columns import month_start, pct_change
 from mensis.operators.panel import KEY
 from mensis.sources.monthly import FX_DATE_FORMATS
-from mensis.functions.columns import plain_decimal, read_date, strip
+from mensis.functions.columns import plain_decimal, read_date, settled, strip
 from mensis.sources.quotes import RAW_QUOTE_COLUMNS, clean_quotes
 from mensis.sources.tables import new_work_dir
 
@@ -136,7 +136,7 @@ def fx_jump_stream(spark: SparkSession, source: str, areas: DataFrame, state_dir
     change = pct_change(F.col("fx_official"), F.col("_earlier"))
     alerts = monthly.join(earlier, [KEY, "month"]).select(KEY, "month", "fx_official", change.alias("change"))
     out = os.path.join(state_dir, "alerts")
-    alerts.where(F.col("change") > FX_JUMP).write.mode("overwrite").parquet(out)
+    alerts.where(settled("change") > FX_JUMP).write.mode("overwrite").parquet(out)
     return spark.read.schema("area_id bigint, month date, fx_official double, change double").parquet(out)
 
 
