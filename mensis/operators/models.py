@@ -145,11 +145,16 @@ def fit_and_predict(estimator, train: DataFrame, test: DataFrame) -> DataFrame:
     return model.transform(test)
 
 
-def run_parallel(tasks: list, workers: int | None = None) -> list:
-    """Run independent MLlib fits concurrently; each is its own set of Spark jobs."""
+# Independent MLlib fits submitted at once. Each tree fit reserves its own
+# split-statistics buffers on the driver, so this stays small.
+MAX_CONCURRENT_FITS = 2
+
+
+def run_parallel(tasks: list, workers: int = MAX_CONCURRENT_FITS) -> list:
+    """Run independent MLlib fits a few at a time; each is its own set of Spark jobs."""
     if not tasks:
         return []
-    workers = workers or min(len(tasks), max(2, os.cpu_count() or 2))
+    workers = max(1, min(len(tasks), workers))
     with ThreadPoolExecutor(max_workers=workers) as pool:
         return list(pool.map(lambda t: t(), tasks))
 

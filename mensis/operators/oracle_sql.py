@@ -380,3 +380,160 @@ WITH {SERIES_PEAK_CTE}
 SELECT area_id, strftime(peak_month, '%b %Y') AS peak_label, printf('%.1f%%', round(peak_value, 1)) AS value_label
 FROM series_peak
 """
+
+# The 27 model features; calendar and holiday columns are never null.
+_MODEL_FEATURES = [
+    "food_cpi_lag1", "food_cpi_lag3", "food_cpi_lag6", "food_cpi_lag12", "food_cpi_mom",
+    "fx_official", "fx_chg_3m", "fx_chg_6m", "fx_depreciation_flag",
+    "pms_price", "diesel_price", "fuel_shock_3m", "diesel_shock_3m", "fuel_shock_flag",
+    "world_food_index", "cereals", "oils", "global_food_shock_3m", "cereals_shock_3m", "oils_shock_3m",
+    "rainfall_anomaly", "drought_flag",
+    "month_of_year", "quarter", "planting_season", "harvest_season", "holiday_flag",
+]
+_ALL_PRESENT = " AND ".join(f"{f} IS NOT NULL" for f in _MODEL_FEATURES)
+
+MODEL_ROWS_CTE = f"""
+{FEATURES_CTE},
+model_panel AS (
+  SELECT f.*, month(f.month) AS month_of_year, quarter(f.month) AS quarter,
+    CASE WHEN month(f.month) BETWEEN 4 AND 6 THEN 1 ELSE 0 END AS planting_season,
+    CASE WHEN month(f.month) BETWEEN 10 AND 12 THEN 1 ELSE 0 END AS harvest_season,
+    CASE WHEN EXISTS (SELECT 1 FROM holiday_months h JOIN areas a ON h.calendar = a.holiday_calendar
+                      WHERE a.area_id = f.area_id AND h.year = year(f.month) AND h.month = month(f.month)) THEN 1 ELSE 0 END AS holiday_flag
+  FROM features f
+),
+complete AS (
+  SELECT *, row_number() OVER (PARTITION BY area_id, horizon ORDER BY month) - 1 AS position,
+         count(*) OVER (PARTITION BY area_id, horizon) AS n
+  FROM (
+    SELECT *, 3 AS horizon, target_3m AS y FROM model_panel WHERE {_ALL_PRESENT} AND target_3m IS NOT NULL
+    UNION ALL
+    SELECT *, 6 AS horizon, target_6m AS y FROM model_panel WHERE {_ALL_PRESENT} AND target_6m IS NOT NULL
+  )
+),
+holdout AS (
+  SELECT *, CASE WHEN position < floor(n * 0.7::DOUBLE) THEN 'train' ELSE 'test' END AS role FROM complete
+),
+folds AS (
+  SELECT c.*, CAST(f.fold AS INTEGER) AS fold,
+    CASE WHEN c.position < c.n - (5 - f.fold) * 12 THEN 'train' ELSE 'test' END AS role
+  FROM complete c CROSS JOIN (SELECT range AS fold FROM range(0, 5)) f
+  WHERE c.n > 60 AND c.position < c.n - (5 - f.fold) * 12 + 12
+)
+"""
+
+COMPLETE_CASES_BY_HORIZON_SQL = f"""
+WITH {MODEL_ROWS_CTE}
+SELECT a.area_id, CAST(h.horizon AS INTEGER) AS horizon, count(c.month) AS n_complete,
+       min(c.month) AS first_month, max(c.month) AS last_month
+FROM (SELECT DISTINCT area_id FROM areas) a CROSS JOIN (VALUES (3), (6)) h(horizon)
+LEFT JOIN complete c ON c.area_id = a.area_id AND c.horizon = h.horizon
+GROUP BY ALL
+"""
+
+HOLDOUT_SPLIT_SQL = f"""
+WITH {MODEL_ROWS_CTE}
+SELECT area_id, CAST(horizon AS INTEGER) AS horizon, month, CAST(position AS INTEGER) AS position, role FROM holdout
+"""
+
+WALK_FORWARD_FOLDS_SQL = f"""
+WITH {MODEL_ROWS_CTE}
+SELECT area_id, CAST(horizon AS INTEGER) AS horizon, fold, month, role FROM folds
+"""
+
+LAG_MATRIX_SQL = f"""
+WITH {MODEL_ROWS_CTE},
+lagged AS (
+  SELECT area_id, role, month, y,
+    [lag(y, 1) OVER w, lag(y, 2) OVER w, lag(y, 3) OVER w, lag(y, 4) OVER w, lag(y, 5) OVER w, lag(y, 6) OVER w] AS lags,
+    row_number() OVER w AS j
+  FROM holdout WHERE horizon = 3
+  WINDOW w AS (PARTITION BY area_id, role ORDER BY month)
+)
+SELECT area_id, role, month, y, lags FROM lagged WHERE j > 6
+"""
+
+STANDARDIZE_FOLDS_SQL = f"""
+WITH {MODEL_ROWS_CTE},
+long AS (
+  SELECT area_id, fold, month, role, feature, CAST(x AS DOUBLE) AS x FROM (
+    SELECT area_id, fold, month, role, {", ".join(f"CAST({f} AS DOUBLE) AS {f}" for f in _MODEL_FEATURES)}
+    FROM folds WHERE horizon = 3
+  ) UNPIVOT (x FOR feature IN ({", ".join(_MODEL_FEATURES)}))
+),
+scaled AS (
+  SELECT *, avg(x) FILTER (WHERE role = 'train') OVER g AS mu, stddev_pop(x) FILTER (WHERE role = 'train') OVER g AS sd
+  FROM long WINDOW g AS (PARTITION BY area_id, fold, feature)
+)
+SELECT area_id, fold, month, role, feature, (x - mu) / CASE WHEN sd = 0 THEN 1.0 ELSE sd END AS z FROM scaled
+"""
+
+PERSISTENCE_CTE = f"""
+{FEATURES_CTE},
+persistence AS (
+  SELECT area_id, 3 AS horizon, month, target_3m AS actual, food_cpi_yoy AS prediction FROM features
+  WHERE target_3m IS NOT NULL AND food_cpi_yoy IS NOT NULL
+  UNION ALL
+  SELECT area_id, 6, month, target_6m, food_cpi_yoy FROM features WHERE target_6m IS NOT NULL AND food_cpi_yoy IS NOT NULL
+)
+"""
+
+NAIVE_FORECAST_METRICS_SQL = f"""
+WITH {PERSISTENCE_CTE}
+SELECT area_id, CAST(horizon AS INTEGER) AS horizon, count(*) AS n, avg(abs(prediction - actual)) AS mae,
+  sqrt(avg((prediction - actual) * (prediction - actual))) AS rmse,
+  100 * avg(abs(prediction - actual) / CASE WHEN actual = 0 THEN 1.0 ELSE abs(actual) END) AS mape
+FROM persistence GROUP BY ALL
+"""
+
+NAIVE_FORECAST_ERRORS_SQL = f"""
+WITH {PERSISTENCE_CTE}
+SELECT area_id, month, actual, prediction, prediction - actual AS residual,
+       round(abs(prediction - actual), 9) > 3.0::DOUBLE AS large
+FROM persistence WHERE horizon = 3
+"""
+
+ALERTS_SQL = f"""
+WITH {FEATURES_CTE}
+SELECT area_id, month, rule, value, fx_pressure FROM (
+  SELECT area_id, month, 'fx_3m' AS rule, fx_chg_3m AS value, NULL::BOOLEAN AS fx_pressure FROM features WHERE round(fx_chg_3m, 9) > 10.0::DOUBLE
+  UNION ALL SELECT area_id, month, 'petrol_3m', fuel_shock_3m, NULL FROM features WHERE round(fuel_shock_3m, 9) > 15.0::DOUBLE
+  UNION ALL SELECT area_id, month, 'diesel_3m', diesel_shock_3m, NULL FROM features WHERE round(diesel_shock_3m, 9) > 15.0::DOUBLE
+  UNION ALL SELECT area_id, month, 'cereals_3m', cereals_shock_3m, COALESCE(round(fx_chg_3m, 9) > 10.0::DOUBLE, false)
+    FROM features WHERE round(cereals_shock_3m, 9) > 10.0::DOUBLE
+  UNION ALL SELECT area_id, month, 'dry_season', rainfall_anomaly, NULL FROM features
+    WHERE round(rainfall_anomaly, 9) < -0.2::DOUBLE AND month(month) BETWEEN 4 AND 9
+  UNION ALL SELECT area_id, month, 'planting_dry', rainfall_anomaly, NULL FROM features
+    WHERE round(rainfall_anomaly, 9) < -0.2::DOUBLE AND month(month) BETWEEN 4 AND 6
+)
+"""
+
+REGIME_SUMMARY_SQL = f"""
+WITH {FEATURES_CTE},
+applies AS (
+  SELECT e.episode_id, e.label, e.start_month, e.end_month, e.area_id FROM episodes e WHERE e.area_id IS NOT NULL
+  UNION ALL
+  SELECT e.episode_id, e.label, e.start_month, e.end_month, a.area_id FROM episodes e CROSS JOIN (SELECT DISTINCT area_id FROM areas) a
+  WHERE e.area_id IS NULL
+),
+peaks AS (
+  SELECT p.area_id, p.episode_id, f.month, f.food_cpi_yoy,
+    row_number() OVER (PARTITION BY p.area_id, p.episode_id ORDER BY f.food_cpi_yoy DESC, f.month) AS k
+  FROM applies p JOIN features f ON f.area_id = p.area_id AND f.month BETWEEN p.start_month AND p.end_month
+  WHERE f.food_cpi_yoy IS NOT NULL
+),
+leads AS (
+  SELECT p.area_id, p.episode_id, min(f.month) AS first_flag
+  FROM applies p JOIN features f ON f.area_id = p.area_id
+   AND f.month >= CAST(p.start_month - INTERVAL 6 MONTH AS DATE) AND f.month < p.start_month
+  WHERE f.fx_depreciation_flag = 1 OR f.fuel_shock_flag = 1 OR f.drought_flag = 1
+  GROUP BY ALL
+)
+SELECT p.area_id, p.episode_id, p.label,
+  CAST(date_diff('month', p.start_month, p.end_month) + 1 AS INTEGER) AS duration_months,
+  k.month AS peak_month, k.food_cpi_yoy AS peak_value,
+  CAST(date_diff('month', l.first_flag, p.start_month) AS INTEGER) AS lead_months
+FROM applies p
+LEFT JOIN peaks k ON k.area_id = p.area_id AND k.episode_id = p.episode_id AND k.k = 1
+LEFT JOIN leads l ON l.area_id = p.area_id AND l.episode_id = p.episode_id
+"""

@@ -6,7 +6,7 @@ repeated keys.
 
 import pytest
 
-from mensis.operators import features, oracle_sql as psql, panel, prices, stats
+from mensis.operators import features, monitor, oracle_sql as psql, panel, prices, stats, validation
 from mensis.sources import monthly, oracle_sql as ssql, quotes, sheets, status, store
 from mensis.streaming import feeds
 from tests.compare import assert_same_rows, duck_over
@@ -57,6 +57,15 @@ CASES = [
     (stats.class_distribution, psql.CLASS_DISTRIBUTION_SQL),
     (stats.series_peak, psql.SERIES_PEAK_SQL),
     (stats.report_labels, psql.REPORT_LABELS_SQL),
+    (validation.complete_cases_by_horizon, psql.COMPLETE_CASES_BY_HORIZON_SQL),
+    (validation.holdout_split, psql.HOLDOUT_SPLIT_SQL),
+    (validation.walk_forward_folds, psql.WALK_FORWARD_FOLDS_SQL),
+    (validation.lag_matrix, psql.LAG_MATRIX_SQL),
+    (validation.standardize_folds, psql.STANDARDIZE_FOLDS_SQL),
+    (validation.naive_forecast_metrics, psql.NAIVE_FORECAST_METRICS_SQL),
+    (validation.naive_forecast_errors, psql.NAIVE_FORECAST_ERRORS_SQL),
+    (monitor.alerts, psql.ALERTS_SQL),
+    (monitor.regime_summary, psql.REGIME_SUMMARY_SQL),
 ]
 
 
