@@ -145,9 +145,12 @@ def fit_and_predict(estimator, train: DataFrame, test: DataFrame) -> DataFrame:
     return model.transform(test)
 
 
-# Independent MLlib fits submitted at once. Each tree fit reserves its own
-# split-statistics buffers on the driver, so this stays small.
+# Independent MLlib fits submitted at once. A forest grows all its trees
+# together and reserves large split-statistics buffers on the driver, so few
+# run at once; boosting grows one small tree per round, is bound by job
+# scheduling rather than memory or cores, and gains from running many fits.
 MAX_CONCURRENT_FITS = 2
+MAX_CONCURRENT_BOOSTING_FITS = 2
 
 
 def run_parallel(tasks: list, workers: int = MAX_CONCURRENT_FITS) -> list:
@@ -159,7 +162,7 @@ def run_parallel(tasks: list, workers: int = MAX_CONCURRENT_FITS) -> list:
         return list(pool.map(lambda t: t(), tasks))
 
 
-def tree_backtest_of(rows: DataFrame, make_estimator) -> DataFrame:
+def tree_backtest_of(rows: DataFrame, make_estimator, workers: int = MAX_CONCURRENT_FITS) -> DataFrame:
     folds = cut_lineage(standardize_pooled(pooled_folds(rows), ["horizon", "fold"]))
     keys = folds.select("horizon", "fold").distinct().collect()
     data = assemble(folds).select(KEY, "horizon", "fold", "month", "role", "y", "features")
@@ -174,7 +177,7 @@ def tree_backtest_of(rows: DataFrame, make_estimator) -> DataFrame:
 
         return run
 
-    preds = run_parallel([task(r["horizon"], r["fold"]) for r in keys])
+    preds = run_parallel([task(r["horizon"], r["fold"]) for r in keys], workers)
     if not preds:
         empty = data.limit(0).withColumn("prediction", F.lit(None).cast("double"))
         preds = [empty.select(KEY, "horizon", "fold", "month", "y", "prediction")]
@@ -203,7 +206,7 @@ def forest_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def boosted_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Walk-forward backtest of gradient-boosted trees pooled over all areas, 3 and 6 months."""
-    return tree_backtest_of(model_rows(spark, tables_dir), boosting_estimator)
+    return tree_backtest_of(model_rows(spark, tables_dir), boosting_estimator, MAX_CONCURRENT_BOOSTING_FITS)
 
 
 # ---------------------------------------------------------------- comparison
@@ -240,7 +243,7 @@ def compare_models_of(rows: DataFrame) -> DataFrame:
         "ar": ar_forecast_of(rows),
         "ridge": ridge_backtest_of(rows),
         "forest": tree_backtest_of(rows, forest_estimator),
-        "boosting": tree_backtest_of(rows, boosting_estimator),
+        "boosting": tree_backtest_of(rows, boosting_estimator, MAX_CONCURRENT_BOOSTING_FITS),
     }
     protocols = {"ar": "holdout", "ridge": "walk_forward", "forest": "walk_forward", "boosting": "walk_forward"}
     return leaderboard(preds, protocols)

@@ -110,7 +110,9 @@ def model_evaluation_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         "ar": cut_lineage(models.ar_forecast_of(rows)),
         "ridge": cut_lineage(models.ridge_backtest_of(rows)),
         "forest": cut_lineage(models.tree_backtest_of(rows, models.forest_estimator)),
-        "boosting": cut_lineage(models.tree_backtest_of(rows, models.boosting_estimator)),
+        "boosting": cut_lineage(
+            models.tree_backtest_of(rows, models.boosting_estimator, models.MAX_CONCURRENT_BOOSTING_FITS)
+        ),
     }
     protocols = {"ar": "holdout", "ridge": "walk_forward", "forest": "walk_forward", "boosting": "walk_forward"}
     board = cut_lineage(models.leaderboard(preds, protocols))
