@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mensis.functions.columns import month_start, pct_change
+from mensis.functions.columns import month_start, pct_change, settled
 from mensis.operators.panel import KEY
 from mensis.sources.quotes import load_clean_quotes, monthly_price_table
 
@@ -81,3 +81,21 @@ def quote_gap_months_of(monthly: DataFrame) -> DataFrame:
 def quote_gap_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months with no priced quote inside each area and commodity's observed span."""
     return quote_gap_months_of(monthly_price_table(load_clean_quotes(spark, tables_dir)))
+
+
+# A local staple is shocked when its monthly mean rises more than this
+# percentage over three calendar months, the cutoff used for petrol.
+LOCAL_SHOCK = 15.0
+
+
+def local_price_shocks_of(monthly: DataFrame, months: int = 3, threshold: float = LOCAL_SHOCK) -> DataFrame:
+    """Percent change of each series against the same series ``months`` calendar months earlier, flagged."""
+    w = Window.partitionBy(*SERIES).orderBy(month_index()).rangeBetween(-months, -months)
+    change = pct_change(F.col("price"), F.max("price").over(w))
+    out = monthly.select(*SERIES, "month", "price", change.alias("change_3m"))
+    return out.withColumn("shock", F.coalesce(settled("change_3m") > threshold, F.lit(False)))
+
+
+def local_price_shocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three-month price shocks of every local commodity per area, flagged above 15%."""
+    return local_price_shocks_of(monthly_price_table(load_clean_quotes(spark, tables_dir)))

@@ -258,3 +258,13 @@ FROM fx_monthly m JOIN fx_monthly e
 WHERE m.fx_official IS NOT NULL AND e.fx_official IS NOT NULL AND e.fx_official <> 0
   AND round((m.fx_official / e.fx_official - 1) * 100, 9) > 10.0::DOUBLE
 """
+
+LOCAL_PRICE_SHOCKS_SQL = f"""
+WITH {CLEAN_QUOTES_CTE}, {MONTHLY_PRICES_CTE},
+changed AS (
+  SELECT m.area_id, m.commodity, m.month, m.price, (m.price / NULLIF(e.price, 0) - 1) * 100 AS change_3m
+  FROM monthly_prices m LEFT JOIN monthly_prices e
+    ON e.area_id = m.area_id AND e.commodity = m.commodity AND e.month = CAST(m.month - INTERVAL 3 MONTH AS DATE)
+)
+SELECT *, COALESCE(round(change_3m, 9) > 15.0::DOUBLE, false) AS shock FROM changed
+"""

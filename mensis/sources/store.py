@@ -110,10 +110,37 @@ QUOTE_TABLE_SCHEMA = (
 )
 
 
-def receipt_batch(batch_months: int):
-    """Batch number of a quote: consecutive blocks of ``batch_months`` UTC receipt months."""
-    day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int"))
-    return F.floor((F.year(day) * 12 + F.month(day) - 1) / batch_months).cast("long")
+def month_start_micros(month_index: int) -> int:
+    """Epoch microseconds of UTC midnight on the first day of month ``year * 12 + month - 1``."""
+    year, month0 = divmod(month_index, 12)
+    return utc_micros(f"{year:04d}-{month0 + 1:02d}-01")
+
+
+def receipt_batches(raw: DataFrame, batch_months: int) -> list[tuple[int, int, int]]:
+    """(batch number, first micro, end micro) of consecutive receipt periods covering the table.
+
+    Only the earliest and latest receipt times are read; batch bounds are
+    UTC month starts, so a batch filter is a plain range on ``received_at``
+    that Parquet row-group statistics can skip on.
+    """
+    bounds = raw.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
+    if bounds["lo"] is None:
+        return []
+    first = bounds["lo"].astimezone(dt.timezone.utc)
+    last = bounds["hi"].astimezone(dt.timezone.utc)
+    lo_month = first.year * 12 + first.month - 1
+    hi_month = last.year * 12 + last.month - 1
+    out = []
+    for b in range(lo_month // batch_months, hi_month // batch_months + 1):
+        out.append((b, month_start_micros(b * batch_months), month_start_micros((b + 1) * batch_months)))
+    return out
+
+
+def received_between(lo_micros: int, hi_micros: int):
+    """received_at in [lo, hi), both given as epoch microseconds."""
+    lo = F.timestamp_micros(F.lit(lo_micros))
+    hi = F.timestamp_micros(F.lit(hi_micros))
+    return (F.col("received_at") >= lo) & (F.col("received_at") < hi)
 
 
 def committed_batches(spark: SparkSession, progress_dir: str) -> list[int]:
@@ -147,16 +174,15 @@ def incremental_quote_ingest(
     """
     target_dir = os.path.join(state_dir, "target")
     progress_dir = os.path.join(state_dir, "progress")
-    staged = raw.select(*RAW_QUOTE_COLUMNS).withColumn("_batch", receipt_batch(batch_months))
-    all_batches = sorted(r["_batch"] for r in staged.select("_batch").distinct().collect())
+    source = raw.select(*RAW_QUOTE_COLUMNS)
     done = set(committed_batches(spark, progress_dir))
     processed = 0
-    for b in all_batches:
+    for b, lo, hi in receipt_batches(source, batch_months):
         if b in done:
             continue
         if max_batches is not None and processed >= max_batches:
             break
-        batch = clean_quotes(staged.where(F.col("_batch") == b).drop("_batch"))
+        batch = clean_quotes(source.where(received_between(lo, hi)))
         seen = read_committed(spark, target_dir, sorted(done)).select("quote_id")
         fresh = batch.join(seen, "quote_id", "left_anti").select(*CLEAN_QUOTE_COLUMNS)
         fresh.write.mode("overwrite").parquet(os.path.join(target_dir, f"batch={b}"))

@@ -25,6 +25,7 @@ CASES = [
     (status.source_status, ssql.SOURCE_STATUS_SQL),
     (prices.local_price_inflation, ssql.LOCAL_PRICE_INFLATION_SQL),
     (prices.quote_gap_months, ssql.QUOTE_GAP_MONTHS_SQL),
+    (prices.local_price_shocks, ssql.LOCAL_PRICE_SHOCKS_SQL),
     (store.panel_roundtrip, psql.ALIGNED_MONTHLY_PANEL_SQL),
     (store.restart_quote_ingest, ssql.INGEST_PRICE_QUOTES_SQL),
     (feeds.stream_monthly_prices, ssql.STREAM_MONTHLY_PRICES_SQL),
