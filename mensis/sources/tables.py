@@ -21,7 +21,7 @@ def work_root(spark: SparkSession) -> str:
     that setting gets a fresh folder of its own, which is also registered as
     the checkpoint folder so ``DataFrame.checkpoint`` works.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or None
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -29,8 +29,8 @@ def work_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="mensis-work-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root
 
 

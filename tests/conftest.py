@@ -29,6 +29,5 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         folder = str(tmp_path_factory.mktemp("checkpoints"))
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
