@@ -39,6 +39,11 @@ AR_ORDER = 6
 # rounds, depth 4, rate 0.05, 3 rows per leaf; classifier 200 rounds, depth 3.
 FOREST = {"numTrees": 200, "maxDepth": 6, "minInstancesPerNode": 3, "seed": 42, "featureSubsetStrategy": "all"}
 BOOSTING = {"maxIter": 200, "maxDepth": 4, "stepSize": 0.05, "minInstancesPerNode": 3, "seed": 42}
+# Boosting keeps each round's residuals as a new RDD over the last. A reliable
+# checkpoint every 50 rounds bounds that lineage, so a lost executor replays
+# at most 50 cheap updates, while small panels do not pay a disk write every
+# few rounds (one every 10 rounds doubled the fit time of a 35k-row fold).
+BOOSTING_CHECKPOINT_ROUNDS = 50
 CLASSIFIER = {"maxIter": 200, "maxDepth": 3, "stepSize": 0.05, "seed": 42}
 IMPORTANCE_TREES = 300
 HIGH_RISK = 25.0
@@ -150,7 +155,7 @@ def fit_and_predict(estimator, train: DataFrame, test: DataFrame) -> DataFrame:
 # run at once; boosting grows one small tree per round, is bound by job
 # scheduling rather than memory or cores, and gains from running many fits.
 MAX_CONCURRENT_FITS = 2
-MAX_CONCURRENT_BOOSTING_FITS = 2
+MAX_CONCURRENT_BOOSTING_FITS = 5
 
 
 def run_parallel(tasks: list, workers: int = MAX_CONCURRENT_FITS) -> list:
@@ -196,7 +201,7 @@ def forest_estimator(trees: int = FOREST["numTrees"]) -> RandomForestRegressor:
 
 def boosting_estimator(rounds: int = BOOSTING["maxIter"]) -> GBTRegressor:
     params = dict(BOOSTING, maxIter=rounds)
-    return GBTRegressor(lossType="squared", **params)
+    return GBTRegressor(lossType="squared", checkpointInterval=BOOSTING_CHECKPOINT_ROUNDS, **params)
 
 
 def forest_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,13 +243,23 @@ def write_leaderboard(board: DataFrame, path: str) -> None:
     ).csv(path)
 
 
+def pooled_tree_backtests(rows: DataFrame) -> dict[str, DataFrame]:
+    """Forest and boosting backtests fitted side by side.
+
+    Forest fits are bound by compute and boosting fits by job scheduling, so
+    running the two sets together keeps the cores busy while boosting waits.
+    """
+    forest, boosting = run_parallel(
+        [
+            lambda: tree_backtest_of(rows, forest_estimator),
+            lambda: tree_backtest_of(rows, boosting_estimator, MAX_CONCURRENT_BOOSTING_FITS),
+        ]
+    )
+    return {"forest": forest, "boosting": boosting}
+
+
 def compare_models_of(rows: DataFrame) -> DataFrame:
-    preds = {
-        "ar": ar_forecast_of(rows),
-        "ridge": ridge_backtest_of(rows),
-        "forest": tree_backtest_of(rows, forest_estimator),
-        "boosting": tree_backtest_of(rows, boosting_estimator, MAX_CONCURRENT_BOOSTING_FITS),
-    }
+    preds = {"ar": ar_forecast_of(rows), "ridge": ridge_backtest_of(rows), **pooled_tree_backtests(rows)}
     protocols = {"ar": "holdout", "ridge": "walk_forward", "forest": "walk_forward", "boosting": "walk_forward"}
     return leaderboard(preds, protocols)
 

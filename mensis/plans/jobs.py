@@ -109,10 +109,7 @@ def model_evaluation_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     preds = {
         "ar": cut_lineage(models.ar_forecast_of(rows)),
         "ridge": cut_lineage(models.ridge_backtest_of(rows)),
-        "forest": cut_lineage(models.tree_backtest_of(rows, models.forest_estimator)),
-        "boosting": cut_lineage(
-            models.tree_backtest_of(rows, models.boosting_estimator, models.MAX_CONCURRENT_BOOSTING_FITS)
-        ),
+        **{name: cut_lineage(p) for name, p in models.pooled_tree_backtests(rows).items()},
     }
     protocols = {"ar": "holdout", "ridge": "walk_forward", "forest": "walk_forward", "boosting": "walk_forward"}
     board = cut_lineage(models.leaderboard(preds, protocols))
