@@ -133,7 +133,10 @@ def standardize_pooled(folds: DataFrame, group: list[str], features: list[str] =
         *[F.avg(f).alias(f"_mu_{i}") for i, f in enumerate(features)],
         *[F.stddev_pop(f).alias(f"_sd_{i}") for i, f in enumerate(features)],
     )
-    joined = folds.join(F.broadcast(stats), group)
+    # Statistics per (horizon, fold) are a handful of rows and are broadcast;
+    # per-area statistics grow with the areas, so Spark's size-checked join
+    # selection (and AQE at run time) decides how to join those.
+    joined = folds.join(stats if KEY in group else F.broadcast(stats), group)
     z = {
         f: (F.col(f) - F.col(f"_mu_{i}")) / F.when(F.col(f"_sd_{i}") == 0, F.lit(1.0)).otherwise(F.col(f"_sd_{i}"))
         for i, f in enumerate(features)
