@@ -32,7 +32,7 @@ from mensis.operators.models import RIDGE_ALPHA, latest_forecast_of
 from mensis.operators.panel import KEY, aligned_monthly_panel, last_n_months
 from mensis.operators.ridge import fit_ridge, ridge_prediction, score_ridge
 from mensis.operators.validation import complete_rows
-from mensis.sources.monthly import food_cpi_monthly
+from mensis.sources.monthly import food_cpi_monthly, fx_monthly
 from mensis.sources.tables import cut_lineage, table
 
 DRY_SEASON = (4, 5, 6, 7, 8, 9)
@@ -155,6 +155,45 @@ def regime_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regime_summary_of(flags, table(spark, tables_dir, "episodes"), table(spark, tables_dir, "areas"))
 
 
+# ---------------------------------------------------------------- parallel-market premium
+
+# Percent premium of the parallel over the official rate that counts as
+# pressure, and the consecutive months it must last to raise an alert.
+PREMIUM_ALERT = 50.0
+PREMIUM_MIN_MONTHS = 3
+
+
+def parallel_premium_alerts_of(
+    fx: DataFrame, threshold: float = PREMIUM_ALERT, min_months: int = PREMIUM_MIN_MONTHS
+) -> DataFrame:
+    """Runs of consecutive calendar months in which an area's parallel premium exceeds ``threshold``.
+
+    The months above the threshold are numbered in order within each area;
+    a calendar month index minus that number stays constant along an
+    unbroken run, and a month without rates or at or below the threshold
+    breaks it. Runs of at least ``min_months`` months are reported with
+    their first and last month, length, peak and mean premium. The window
+    holds one area's monthly rows, so it stays small whatever the data size.
+    """
+    above = fx.where(settled("parallel_premium") > threshold).select(KEY, "month", "parallel_premium")
+    calendar_index = F.year("month") * 12 + F.month("month")
+    runs = above.withColumn("_run", calendar_index - F.row_number().over(Window.partitionBy(KEY).orderBy("month")))
+    summary = runs.groupBy(KEY, "_run").agg(
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
+        F.count(F.lit(1)).cast("int").alias("months"),
+        F.max("parallel_premium").alias("peak_premium"),
+        F.avg("parallel_premium").alias("mean_premium"),
+    )
+    return summary.where(F.col("months") >= min_months).drop("_run")
+
+
+def parallel_premium_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Areas whose parallel exchange-rate premium stays above 50% for three or more months running."""
+    fx = fx_monthly(table(spark, tables_dir, "fx_rates"), table(spark, tables_dir, "areas"))
+    return parallel_premium_alerts_of(fx)
+
+
 # ---------------------------------------------------------------- forecasting views
 
 

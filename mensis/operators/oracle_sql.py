@@ -537,3 +537,30 @@ FROM applies p
 LEFT JOIN peaks k ON k.area_id = p.area_id AND k.episode_id = p.episode_id AND k.k = 1
 LEFT JOIN leads l ON l.area_id = p.area_id AND l.episode_id = p.episode_id
 """
+
+
+# Runs of at least three consecutive months with a parallel premium above 50%:
+# a run starts where the month before is not above and ends where the month
+# after is not; each start pairs with the nearest end at or after it.
+PARALLEL_PREMIUM_ALERTS_SQL = f"""
+WITH {FX_MONTHLY_CTE},
+above AS (SELECT area_id, month, parallel_premium FROM fx_monthly WHERE round(parallel_premium, 9) > 50.0),
+starts AS (
+  SELECT a.area_id, a.month FROM above a
+  WHERE NOT EXISTS (SELECT 1 FROM above b WHERE b.area_id = a.area_id AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE))
+),
+ends AS (
+  SELECT a.area_id, a.month FROM above a
+  WHERE NOT EXISTS (SELECT 1 FROM above b WHERE b.area_id = a.area_id AND b.month = CAST(a.month + INTERVAL 1 MONTH AS DATE))
+),
+runs AS (
+  SELECT s.area_id, s.month AS first_month, min(e.month) AS last_month
+  FROM starts s JOIN ends e ON e.area_id = s.area_id AND e.month >= s.month
+  GROUP BY s.area_id, s.month
+)
+SELECT r.area_id, r.first_month, r.last_month, CAST(count(*) AS INTEGER) AS months,
+       max(a.parallel_premium) AS peak_premium, avg(a.parallel_premium) AS mean_premium
+FROM runs r JOIN above a ON a.area_id = r.area_id AND a.month BETWEEN r.first_month AND r.last_month
+GROUP BY r.area_id, r.first_month, r.last_month
+HAVING count(*) >= 3
+"""

@@ -130,3 +130,24 @@ def test_episode_tags_overlap(spark):
     assert tags.where("month = '2020-06-01' and episode_id = 12").count() == 2
     assert tags.where("area_id = 2 and month = '2020-01-01'").first().episode_id is None
     assert tags.count() == 12 + 1
+
+
+def test_parallel_premium_runs(spark):
+    from mensis.operators.monitor import parallel_premium_alerts_of
+
+    # made-up monthly premiums for two areas
+    rows = [
+        (1, dt.date(2020, 1, 1), 60.0), (1, dt.date(2020, 2, 1), 55.0), (1, dt.date(2020, 3, 1), 70.0),
+        (1, dt.date(2020, 4, 1), 50.0),  # exactly at the threshold ends the run
+        (1, dt.date(2020, 5, 1), 51.0), (1, dt.date(2020, 6, 1), 52.0),  # two months only
+        (1, dt.date(2020, 8, 1), 90.0),  # July has no rates, so this is a new run
+        (1, dt.date(2020, 9, 1), 80.0), (1, dt.date(2020, 10, 1), None),
+        (2, dt.date(2021, 11, 1), 65.0), (2, dt.date(2021, 12, 1), 66.0), (2, dt.date(2022, 1, 1), 67.0),
+        (2, dt.date(2022, 2, 1), 68.0),
+    ]
+    fx = spark.createDataFrame(rows, "area_id long, month date, parallel_premium double")
+    got = sorted(tuple(r) for r in parallel_premium_alerts_of(fx).collect())
+    assert got == [
+        (1, dt.date(2020, 1, 1), dt.date(2020, 3, 1), 3, 70.0, pytest.approx(185.0 / 3)),
+        (2, dt.date(2021, 11, 1), dt.date(2022, 2, 1), 4, 68.0, pytest.approx(66.5)),
+    ]

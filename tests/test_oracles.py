@@ -67,6 +67,7 @@ CASES = [
     (validation.naive_forecast_errors, psql.NAIVE_FORECAST_ERRORS_SQL),
     (monitor.alerts, psql.ALERTS_SQL),
     (monitor.regime_summary, psql.REGIME_SUMMARY_SQL),
+    (monitor.parallel_premium_alerts, psql.PARALLEL_PREMIUM_ALERTS_SQL),
 ]
 
 
