@@ -41,8 +41,8 @@ FOREST = {"numTrees": 200, "maxDepth": 6, "minInstancesPerNode": 3, "seed": 42,
 BOOSTING = {"maxIter": 200, "maxDepth": 4, "stepSize": 0.05, "minInstancesPerNode": 3, "seed": 42}
 # Boosting keeps each round's residuals as a new RDD over the last. A reliable
 # checkpoint every 50 rounds bounds that lineage, so a lost executor replays
-# at most 50 cheap updates, while small panels do not pay a disk write every
-# few rounds (one every 10 rounds doubled the fit time of a 35k-row fold).
+# at most 50 cheap updates, with a fifth of the writes of checkpointing every
+# 10 rounds.
 BOOSTING_CHECKPOINT_ROUNDS = 50
 CLASSIFIER = {"maxIter": 200, "maxDepth": 3, "stepSize": 0.05, "seed": 42}
 IMPORTANCE_TREES = 300
