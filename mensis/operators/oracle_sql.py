@@ -564,3 +564,31 @@ FROM runs r JOIN above a ON a.area_id = r.area_id AND a.month BETWEEN r.first_mo
 GROUP BY r.area_id, r.first_month, r.last_month
 HAVING count(*) >= 3
 """
+
+# Best lead (lags -6..0, at least 20 pairs, largest |r|, most negative lag on a
+# tie) within five-year periods of the target month from 2010, beside the
+# whole-series best lead.
+DRIVER_STABILITY_SQL = f"""
+WITH {CROSS_CORRELATION_CTE},
+ds_lags AS (SELECT CAST(range AS INTEGER) AS lag FROM range(-6, 1)),
+ds_pairs AS (
+  SELECT a.area_id, a.indicator, l.lag, a.y, b.x,
+         make_date(2010 + CAST(floor((year(a.month) - 2010) / 5) AS INTEGER) * 5, 1, 1) AS period_start
+  FROM xc_pos a CROSS JOIN ds_lags l
+  JOIN xc_pos b ON b.area_id = a.area_id AND b.indicator = a.indicator AND b.p = a.p + l.lag
+),
+ds_stats AS (
+  SELECT area_id, indicator, period_start, lag, count(*) AS n_pairs,
+    CASE WHEN count(*) >= 20 AND var_pop(y) > 0 AND var_pop(x) > 0 THEN greatest(-1.0, least(1.0, corr(y, x))) END AS r
+  FROM ds_pairs GROUP BY ALL
+),
+ds_best AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY area_id, indicator, period_start ORDER BY abs(r) DESC, lag ASC) AS k
+    FROM ds_stats WHERE r IS NOT NULL
+  ) WHERE k = 1
+)
+SELECT d.area_id, d.indicator, d.period_start, CAST(d.period_start + INTERVAL 59 MONTH AS DATE) AS period_end,
+       d.lag AS best_lag, d.r, d.n_pairs, b.best_lag AS whole_best_lag, d.lag = b.best_lag AS holds
+FROM ds_best d LEFT JOIN best_lead b USING (area_id, indicator)
+"""

@@ -21,7 +21,7 @@ from mensis.operators.features import (
     seasonal_anomaly,
 )
 from mensis.operators.panel import KEY, aligned_monthly_panel
-from mensis.sources.tables import table
+from mensis.sources.tables import cut_lineage, table
 
 TARGET = "food_cpi_yoy"
 # Indicators screened for lead-lag correlation with food inflation, in ranking tie order.
@@ -358,3 +358,63 @@ def report_labels_of(peaks: DataFrame) -> DataFrame:
 def report_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text labels for each area's inflation peak."""
     return report_labels_of(series_peak(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- lead stability
+
+# Length in years of the calendar periods compared, the year the first period
+# starts, and the lead lags screened (as in best_lead).
+STABILITY_YEARS = 5
+STABILITY_FIRST_YEAR = 2010
+LEAD_LAGS = list(range(-6, 1))
+
+
+def driver_stability_of(
+    panel: DataFrame,
+    areas: DataFrame,
+    indicators: list[str] = INDICATORS,
+    years: int = STABILITY_YEARS,
+    first_year: int = STABILITY_FIRST_YEAR,
+) -> DataFrame:
+    """Best lead of each indicator within consecutive calendar periods, beside the whole-series best lead.
+
+    Shifts run along the aligned rows of the whole series, as in
+    cross_correlation; each (target, shifted indicator) pair then belongs to
+    the period of its target month. Within a period, the lag in -6..0 with
+    the largest |r| over at least 20 pairs is the period's lead (the most
+    negative lag wins a tie), and ``holds`` says whether it equals the lead
+    over the whole series. A period without any usable lag gives no row.
+    """
+    pairs = long_pairs(panel, indicators, "indicator")
+    w = Window.partitionBy(KEY, "indicator").orderBy("month")
+    shifted = F.array(
+        *[F.struct(F.lit(L).alias("lag"), (F.lag("x", -L).over(w) if L < 0 else F.col("x")).alias("xs")) for L in LEAD_LAGS]
+    )
+    start_year = F.lit(first_year) + F.floor((F.year("month") - first_year) / years).cast("int") * years
+    exploded = (
+        pairs.withColumns({"_shifted": shifted, "period_start": F.make_date(start_year, F.lit(1), F.lit(1))})
+        .select(KEY, "indicator", "period_start", "y", F.explode("_shifted").alias("s"))
+        .select(KEY, "indicator", "period_start", "y", F.col("s.lag").alias("lag"), F.col("s.xs").alias("xs"))
+    )
+    stats = exploded.groupBy(KEY, "indicator", "period_start", "lag").agg(
+        F.regr_count("y", "xs").alias("n_pairs"), safe_corr("y", "xs").alias("r")
+    )
+    usable = stats.where((F.col("n_pairs") >= MIN_PAIRS) & F.col("r").isNotNull())
+    order = Window.partitionBy(KEY, "indicator", "period_start").orderBy(F.abs("r").desc(), F.col("lag").asc())
+    best = usable.withColumn("_k", F.row_number().over(order)).where(F.col("_k") == 1)
+    whole = best_lead_of(cross_correlation_of(panel, areas, indicators)).select(
+        KEY, "indicator", F.col("best_lag").alias("whole_best_lag")
+    )
+    return best.join(whole, [KEY, "indicator"], "left").select(
+        KEY, "indicator", "period_start",
+        F.add_months("period_start", years * 12 - 1).alias("period_end"),
+        F.col("lag").cast("int").alias("best_lag"), "r", "n_pairs",
+        F.col("whole_best_lag").cast("int"),
+        (F.col("lag") == F.col("whole_best_lag")).alias("holds"),
+    )
+
+
+def driver_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each indicator's lead over food inflation holds in every five-year period, per area."""
+    panel = cut_lineage(exploration_panel(spark, tables_dir))
+    return driver_stability_of(panel, table(spark, tables_dir, "areas"))

@@ -86,6 +86,7 @@ def exploration_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             "cross_correlation": xcorr,
             "best_lead": leads,
             "best_strict_lead": stats.best_strict_lead_of(xcorr),
+            "driver_stability": stats.driver_stability_of(fp, areas),
             "rank_indicators": stats.rank_indicators_of(leads),
             "correlation_matrix": stats.correlation_matrix_of(fp),
             "autocorrelation": acf,

@@ -54,6 +54,7 @@ CASES = [
     (stats.autocorrelation, psql.AUTOCORRELATION_SQL),
     (stats.acf_half_life, psql.ACF_HALF_LIFE_SQL),
     (stats.driver_regression, psql.DRIVER_REGRESSION_SQL),
+    (stats.driver_stability, psql.DRIVER_STABILITY_SQL),
     (stats.trend_line, psql.TREND_LINE_SQL),
     (stats.class_distribution, psql.CLASS_DISTRIBUTION_SQL),
     (stats.series_peak, psql.SERIES_PEAK_SQL),
