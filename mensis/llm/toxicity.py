@@ -25,11 +25,12 @@ from mensis.sources.tables import cut_lineage, table
 
 # Labelled documents used for fitting, those with the lowest hashes.
 TRAINING_DOCUMENTS = 10_000
-LEXICON_WORDS = 200
-# A lexicon word occurs in at least this many toxic documents and this share of them, and is this much likelier there.
-MIN_TOXIC_DOCUMENTS = 5
-MIN_TOXIC_SHARE = 0.02
-MIN_LIFT = 4.0
+LEXICON_STEMS = 50
+# Words are known by their first letters, which joins inflected and compound forms.
+STEM_LETTERS = 5
+# Toxic documents use a lexicon stem after at least this many different words, and this many times as often as others.
+MIN_TOXIC_USES = 8
+MIN_LIFT = 8.0
 NEAR_WORDS = 4
 SECOND_PERSON = frozenset("you your yours yourself u ur tu te toi ton ta tes vous votre vos du dich dir dein deine ihr euch usted ustedes ti tus".split())
 FEATURES = ("lexicon_rate", "lexicon_hits", "near_person_rate", "capital_rate", "shout_rate", "mark_rate", "disguised_rate", "log_words")
@@ -49,7 +50,7 @@ def features(text: str | None, lexicon: frozenset[str]) -> list[float]:
     if not words:
         return [0.0] * len(FEATURES)
     raw, n = text.encode(), len(words)
-    hits = [i for i, w in enumerate(words) if w in lexicon]
+    hits = [i for i, w in enumerate(words) if w[:STEM_LETTERS] in lexicon]
     near = sum(not SECOND_PERSON.isdisjoint(words[max(0, i - NEAR_WORDS):i + NEAR_WORDS + 1]) for i in hits)
     return [
         len(hits) / n,
@@ -79,22 +80,31 @@ def with_features(docs: DataFrame, lexicon: frozenset[str], *kept: str) -> DataF
 
 
 def toxic_lexicon(sample: DataFrame) -> frozenset[str]:
-    """The words with the highest share of toxic documents among labelled ones."""
-    words = F.array_distinct(F.split(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}'*@$_]+", " "), " "))
-    totals = sample.agg(F.sum("label"), F.count("*")).first()
-    toxic = totals[0] or 0
+    """The word stems that labelled toxic documents use most beyond their share.
+
+    A stem counts once for each different word before it, so that copies of
+    a document add nothing.
+    """
+    words = F.split(F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}'*@$_]+", " ")), " ")
+    uses = (
+        sample.select("label", words.alias("words"))
+        .select("label", F.explode(F.arrays_zip("words", F.concat(F.array(F.lit("")), "words").alias("before"))).alias("use"))
+        .select("label", F.substring("use.words", 1, STEM_LETTERS).alias("stem"), "use.before")
+        .where("stem != ''")
+        .distinct()
+    )
+    counts = cut_lineage(uses.groupBy("stem").agg(F.sum("label").alias("toxic"), F.count("*").alias("seen")))
+    toxic, seen = counts.agg(F.sum("toxic"), F.sum("seen")).first()
+    if not toxic:
+        return frozenset()
     share = (F.col("toxic") + 0.5) / (toxic + 1)
-    other = (F.col("seen") - F.col("toxic") + 0.5) / (totals[1] - toxic + 1)
+    other = (F.col("seen") - F.col("toxic") + 0.5) / (seen - toxic + 1)
     found = (
-        sample.select("label", F.explode(words).alias("word"))
-        .where("word != ''")
-        .groupBy("word")
-        .agg(F.sum("label").alias("toxic"), F.count("*").alias("seen"))
-        .where((F.col("toxic") >= max(MIN_TOXIC_DOCUMENTS, MIN_TOXIC_SHARE * toxic)) & (share / other >= MIN_LIFT))
-        .orderBy((F.col("toxic") * F.log(share / other)).desc(), "word")
-        .limit(LEXICON_WORDS)
+        counts.where((F.col("toxic") >= MIN_TOXIC_USES) & (share / other >= MIN_LIFT))
+        .orderBy((F.col("toxic") * F.log(share / other)).desc(), "stem")
+        .limit(LEXICON_STEMS)
     )
-    return frozenset(row["word"] for row in found.collect())
+    return frozenset(row["stem"] for row in found.collect())
 
 
 class ToxicityModel:
