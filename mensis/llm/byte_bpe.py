@@ -304,6 +304,17 @@ def token_digests(docs: DataFrame, rank_path: str) -> DataFrame:
     )
 
 
+def training_tokens(docs: DataFrame, rank_path: str) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``ids``, and ``exact``: whether the ids decode to the text's own bytes."""
+    decoded = decode_ids(encode_texts(docs, rank_path), rank_path)
+    return decoded.select(
+        "doc_id",
+        F.expr("bigint(octet_length(ids) div 4)").alias("n_tokens"),
+        "ids",
+        (F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("exact"),
+    )
+
+
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document with the 50k byte-level vocabulary in TOKENIZER_DIR and decode it again."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")

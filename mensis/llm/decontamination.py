@@ -137,6 +137,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
     )
 
 
+def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents in which no benchmark window occurs, all columns kept."""
+    hit = contamination(docs, benchmark).where(F.size("hit_words") > 0).select("doc_id").distinct()
+    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+
+
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark words and items found in every document."""
     found = contamination(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))

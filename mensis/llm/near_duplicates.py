@@ -248,6 +248,15 @@ def near_duplicate_groups(
     return marked.join(placed, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def one_per_group(docs: DataFrame) -> DataFrame:
+    """The document with the smallest ``doc_id`` of each near-duplicate group, all columns kept.
+
+    Rows that repeat a ``doc_id`` are one document and stay or go together.
+    """
+    kept = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+
+
 def duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document, fingerprints as 16 hexadecimal digits."""
     groups = near_duplicate_groups(table(spark, tables_dir, "documents"))

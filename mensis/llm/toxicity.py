@@ -167,6 +167,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return ToxicityModel(docs.select("doc_id", "text").join(chosen, "doc_id"))
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that a model fitted on these labels does not call toxic, all columns kept."""
+    toxic = fit_toxicity(docs, labels).score(docs).where("score >= 0.5").select("doc_id").distinct()
+    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+
+
 def toxicity_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score and verdict of every document."""
     docs = table(spark, tables_dir, "documents")
