@@ -32,13 +32,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from mensis.llm.slices import text_slices
 from mensis.sources.tables import table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 LONG_BYTES = 64
 # Words and pre-tokens remembered per Python worker before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 
 class RankBitmap:
@@ -224,9 +225,9 @@ class ByteBpe:
         A word that is empty or has white space at an edge is remembered as
         None: the space beside it is not a safe place to cut.
         """
-        if max(len(self.pretokens), len(self.words)) > REMEMBERED:
-            self.pretokens.clear()
-            self.words.clear()
+        for remembered in (self.pretokens, self.words):
+            if len(remembered) > REMEMBERED:
+                remembered.clear()
         unseen: set[str] = set()
         for text in texts:
             unseen.update(text.split(" ")[1:])
@@ -244,15 +245,15 @@ class ByteBpe:
         characters, so a text is cut there and each word looked up. A text
         with other white space around a space is matched as a whole.
         """
-        texts = [text or "" for text in texts]
-        self._learn_words(texts)
-        for text in texts:
-            first, *rest = text.split(" ")
-            ids = list(map(self.words.__getitem__, rest))
-            if None in ids or rest and (not first or first[-1].isspace()):
-                yield self._split_and_merge(text)
-            else:
-                yield self._split_and_merge(first) + b"".join(ids)
+        for some in text_slices(texts):
+            self._learn_words(some)
+            for text in some:
+                first, *rest = text.split(" ")
+                ids = list(map(self.words.__getitem__, rest))
+                if None in ids or rest and (not first or first[-1].isspace()):
+                    yield self._split_and_merge(text)
+                else:
+                    yield self._split_and_merge(first) + b"".join(ids)
 
     def decode_all(self, encoded: list[bytes]) -> Iterator[bytes]:
         for ids in encoded:
@@ -265,17 +266,25 @@ def byte_bpe(rank_file: bytes) -> ByteBpe:
     return ByteBpe(rank_file)
 
 
-def _with_binary(docs: DataFrame, source: str, target: str, rank_path: str, method: str) -> DataFrame:
+def _with_binary(docs: DataFrame, rank_path: str, *steps: tuple[str, str, str]) -> DataFrame:
+    """Adds a binary column per step: the codec's method, its input column, and the new column's name."""
     with open(rank_path, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        convert_all = getattr(byte_bpe(ranks.value), method)
+        codec = byte_bpe(ranks.value)
         for batch in batches:
-            values = pa.array(convert_all(batch.column(source).to_pylist()), pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, values], [*batch.schema.names, target])
+            for method, source, target in steps:
+                values = pa.array(getattr(codec, method)(batch.column(source).to_pylist()), pa.binary())
+                batch = pa.RecordBatch.from_arrays([*batch.columns, values], [*batch.schema.names, target])
+            yield batch
+
+    added = [StructField(target, BinaryType()) for _, _, target in steps]
+    return docs.mapInArrow(convert, StructType([*docs.schema.fields, *added]))
 
-    return docs.mapInArrow(convert, StructType([*docs.schema.fields, StructField(target, BinaryType())]))
+
+ENCODE = ("encode_all", "text", "ids")
+DECODE = ("decode_all", "ids", "decoded")
 
 
 def encode_texts(docs: DataFrame, rank_path: str) -> DataFrame:
@@ -285,18 +294,22 @@ def encode_texts(docs: DataFrame, rank_path: str) -> DataFrame:
     no ids. Other columns of ``docs`` are left out. The rank file (a megabyte
     or so) is read where the session runs and sent to the executors.
     """
-    return _with_binary(docs.select("doc_id", "text"), "text", "ids", rank_path, "encode_all")
+    return _with_binary(docs.select("doc_id", "text"), rank_path, ENCODE)
 
 
 def decode_ids(encoded: DataFrame, rank_path: str) -> DataFrame:
     """Adds the binary column ``decoded``: the bytes that ``ids`` stand for."""
-    return _with_binary(encoded, "ids", "decoded", rank_path, "decode_all")
+    return _with_binary(encoded, rank_path, DECODE)
+
+
+def encode_and_decode(docs: DataFrame, rank_path: str) -> DataFrame:
+    """``encode_texts`` and ``decode_ids`` in one pass over the texts."""
+    return _with_binary(docs.select("doc_id", "text"), rank_path, ENCODE, DECODE)
 
 
 def token_digests(docs: DataFrame, rank_path: str) -> DataFrame:
     """Token count and digests of the ids and of the bytes they decode to, per document."""
-    encoded = encode_texts(docs, rank_path).select("doc_id", "ids")
-    return decode_ids(encoded, rank_path).select(
+    return encode_and_decode(docs, rank_path).select(
         "doc_id",
         F.expr("bigint(octet_length(ids) div 4)").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
@@ -306,8 +319,7 @@ def token_digests(docs: DataFrame, rank_path: str) -> DataFrame:
 
 def training_tokens(docs: DataFrame, rank_path: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids``, and ``exact``: whether the ids decode to the text's own bytes."""
-    decoded = decode_ids(encode_texts(docs, rank_path), rank_path)
-    return decoded.select(
+    return encode_and_decode(docs, rank_path).select(
         "doc_id",
         F.expr("bigint(octet_length(ids) div 4)").alias("n_tokens"),
         "ids",

@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mensis.llm.slices import text_slices
 from mensis.sources.tables import new_work_dir, table
 
 END_ID = 2
@@ -34,7 +35,7 @@ ORC_OPTIONS = {
     "compression": "zstd",
 }
 # Words remembered per Python worker before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 
 class WordEncoder:
@@ -52,16 +53,17 @@ class WordEncoder:
 
     def encode_all(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each whole text, little-endian 32-bit; null is the empty text."""
-        if len(self.words) > REMEMBERED:
-            self.words = {"": b""}
-        unseen: set[str] = set()
-        for text in texts:
-            unseen.update((text or "").split(" "))
-        new = list(unseen.difference(self.words))
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.words.update((w, np.array(e.ids, "<i4").tobytes()) for w, e in zip(new, encoded))
-        for text in texts:
-            yield b"".join(map(self.words.__getitem__, (text or "").split(" ")))
+        for some in text_slices(texts):
+            if len(self.words) > REMEMBERED:
+                self.words = {"": b""}
+            unseen: set[str] = set()
+            for text in some:
+                unseen.update(text.split(" "))
+            new = list(unseen.difference(self.words))
+            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            self.words.update((w, np.array(e.ids, "<i4").tobytes()) for w, e in zip(new, encoded))
+            for text in some:
+                yield b"".join(map(self.words.__getitem__, text.split(" ")))
 
 
 @lru_cache(maxsize=2)
