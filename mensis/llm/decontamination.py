@@ -96,7 +96,7 @@ def _hits(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
         .join(grams, F.col("hash") == F.col("item_hash"))
         .repartition("doc_id", "text_hash")
         .withColumns({"doc_near": F.split(fold(F.col("near")), " "), "item_near": F.split("item_near", " ")})
-        .select("doc_id", "text_hash", "item_id", first.alias("first"), last.alias("last"))
+        .select("doc_id", "text_hash", F.col("item_id").cast("string"), first.alias("first"), last.alias("last"))
         .where(F.col("last") - F.col("first") + 1 >= window)
     )
 
@@ -114,7 +114,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
     length = F.least(F.size("words"), F.lit(window_words))
     lengths = [row[0] for row in items.select(length).distinct().collect() if row[0]]
     found = texts.select(
-        "doc_id", "text_hash", F.size("words").alias("n_words"), *(F.lit(None).alias(c) for c in ("item_id", "first", "last"))
+        "doc_id", "text_hash", F.size("words").alias("n_words"), F.lit(None).cast("string").alias("item_id"), *(F.lit(None).cast("int").alias(c) for c in ("first", "last"))
     )
     for window in lengths:
         hits = _hits(texts, items.where(length == window), window)
@@ -125,7 +125,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
         .agg(
             F.max("n_words").alias("n_words"),
             F.collect_set(run).alias("runs"),
-            F.collect_set(F.col("item_id").cast("string")).alias("items"),
+            F.collect_set("item_id").alias("items"),
         )
         .select(
             "doc_id", "n_words",

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mensis.llm.samples import hashed_sample
 from mensis.sources.tables import table
 
 HIDDEN = 8
@@ -153,16 +154,12 @@ def held_out(doc_id: Column) -> Column:
 
 def fit_languages(docs: DataFrame) -> LanguageNetwork | None:
     """A network trained on documents with a ``lang`` outside the held-out fifth, None if there are none."""
-    sample = (
-        docs.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & (F.length("text") > 0))
-        .select("doc_id", "lang", "text")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "lang")
-        .limit(TRAINING_DOCUMENTS)
-    )
+    labelled = docs.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & (F.length("text") > 0))
+    sample = hashed_sample(labelled.select("doc_id", "lang", "text"), TRAINING_DOCUMENTS)
     size = F.length("text")
     starts = F.array(*(F.floor(size * k / STRETCHES).cast("int") + 1 for k in range(STRETCHES)))
     stretches = sample.select("lang", F.explode(F.transform(starts, lambda i: F.substring("text", i, F.lit(STRETCH_BYTES)))).alias("bytes"))
-    rows = stretches.collect()
+    rows = sorted(stretches.collect())
     if not rows:
         return None
     languages = sorted({row["lang"] for row in rows})

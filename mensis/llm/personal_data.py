@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mensis.llm.samples import hashed_sample
 from mensis.sources.tables import table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -38,6 +39,7 @@ MESSAGE_ROUNDS = 10
 # A repeated token is linked to its last occurrence if it has this many digits, or an at sign.
 LINK_DIGITS = 6
 MIN_PROBABILITY = 0.5
+TOKEN_FEATURES = 15
 SPAN_TYPE = "array<struct<start:int,kind:int,stop:int,known:boolean>>"
 
 
@@ -93,7 +95,7 @@ class TokenGraph:
                 self.starts.append(m.start())
                 self.stops.append(m.end())
                 features.append(self._features(token, digits, beside))
-        self.features = np.array(features, float).reshape(len(features), -1)
+        self.features = np.array(features, float).reshape(len(features), TOKEN_FEATURES)
         self.edges = [np.array(edges, int).reshape(-1, 2) for edges in (chain, skip)]
 
     @staticmethod
@@ -123,7 +125,7 @@ class SkipChainField:
         """Maximises the pseudo-likelihood of the pattern labels: each token given its linked ones."""
         graph = TokenGraph(texts)
         answers = np.eye(LABELS)[graph.labels([known_spans(text) for text in texts])]
-        self.unary = np.zeros((graph.features.shape[1] if len(answers) else 15, LABELS))
+        self.unary = np.zeros((TOKEN_FEATURES, LABELS))
         self.pairs = [np.zeros((LABELS, LABELS)), np.eye(LABELS)]
         for _ in range(steps if len(answers) else 0):
             scores = graph.features @ self.unary
@@ -182,8 +184,7 @@ def _normal(scores: np.ndarray) -> np.ndarray:
 def fit_field(docs: DataFrame) -> SkipChainField:
     """A field trained on a bounded sample of documents that hold a digit or an at sign."""
     sample = docs.select("doc_id", "text").where(F.col("text").rlike("[0-9@]"))
-    rows = sample.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(TRAINING_DOCUMENTS).collect()
-    return SkipChainField([row["text"] for row in rows])
+    return SkipChainField(sorted(row["text"] for row in hashed_sample(sample, TRAINING_DOCUMENTS).collect()))
 
 
 def find_personal_data(docs: DataFrame, field: SkipChainField) -> DataFrame:
