@@ -37,8 +37,10 @@ AR_ALPHA = 1.0
 AR_ORDER = 6
 # Tree settings: forest 200 trees, depth 6, 3 rows per leaf; boosting 200
 # rounds, depth 4, rate 0.05, 3 rows per leaf; classifier 200 rounds, depth 3.
+# MLlib fits later trees to twice the residual, so a step of 0.025 shrinks it by 0.05.
+# Its first tree always has full weight.
 FOREST = {"numTrees": 200, "maxDepth": 6, "minInstancesPerNode": 3, "seed": 42, "featureSubsetStrategy": "all"}
-BOOSTING = {"maxIter": 200, "maxDepth": 4, "stepSize": 0.05, "minInstancesPerNode": 3, "seed": 42}
+BOOSTING = {"maxIter": 200, "maxDepth": 4, "stepSize": 0.025, "minInstancesPerNode": 3, "seed": 42}
 # Boosting keeps each round's residuals as a new RDD over the last. A reliable
 # checkpoint every 50 rounds bounds that lineage, so a lost executor replays
 # at most 50 cheap updates, with a fifth of the writes of checkpointing every

@@ -275,36 +275,21 @@ def permutation_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- scenarios
 
-MAX_SCENARIO_ROWS = 10_000
+def scenario_definitions(scenarios: DataFrame) -> DataFrame:
+    """One row per ``scenario`` with ``shocks``, a map from measure to combined multiplier.
 
-
-def scenario_definitions(scenarios: DataFrame) -> list[tuple[str, dict[str, float]]]:
-    """Scenario name -> {measure: combined multiplier}; ``baseline``-style rows shock nothing.
-
-    The scenario table is a small parameter table; its size is checked
-    before it is read on the driver.
+    A row without a measure or multiplier shocks nothing.
     """
-    if scenarios.limit(MAX_SCENARIO_ROWS + 1).count() > MAX_SCENARIO_ROWS:
-        raise ValueError("scenario table is too large to expand per area")
-    defs: dict[str, dict[str, float]] = {}
-    for row in scenarios.select("scenario", "measure", "multiplier").distinct().collect():
-        shocks = defs.setdefault(row["scenario"], {})
-        if row["measure"] is not None and row["multiplier"] is not None:
-            shocks[row["measure"]] = shocks.get(row["measure"], 1.0) * float(row["multiplier"])
-    return sorted(defs.items())
-
-
-def shocked_features(defs: list[tuple[str, dict[str, float]]], measures: list[str]) -> Column:
-    """Array of (scenario, multiplier per measure) structs to explode on each origin row."""
-    return F.array(
-        *[
-            F.struct(F.lit(name).alias("scenario"), *[F.lit(float(shocks.get(m, 1.0))).alias(f"_x_{m}") for m in measures])
-            for name, shocks in defs
-        ]
+    shock = F.when(
+        F.col("measure").isNotNull() & F.col("multiplier").isNotNull(), F.struct("measure", F.col("_product"))
     )
+    combined = scenarios.select("scenario", "measure", "multiplier").distinct().groupBy("scenario", "measure").agg(
+        F.product("multiplier").alias("_product"), F.max("multiplier").alias("multiplier")
+    )
+    return combined.groupBy("scenario").agg(F.map_from_entries(F.collect_list(shock)).alias("shocks"))
 
 
-def scenario_forecast_of(fp: DataFrame, coefs: DataFrame, defs: list[tuple[str, dict[str, float]]]) -> DataFrame:
+def scenario_forecast_of(fp: DataFrame, coefs: DataFrame, defs: DataFrame) -> DataFrame:
     """Re-score each area's latest feature-complete month under each scenario.
 
     Named measures are scaled in the origin month only; the percent changes,
@@ -323,10 +308,11 @@ def scenario_forecast_of(fp: DataFrame, coefs: DataFrame, defs: list[tuple[str,
     origins = with_bases.where(complete)
     latest = origins.groupBy(KEY).agg(F.max("month").alias("month"))
     origin_rows = origins.join(latest, [KEY, "month"])
-    exploded = origin_rows.withColumn("_s", F.explode(shocked_features(defs, sources))).withColumn(
-        "scenario", F.col("_s.scenario")
-    )
-    shocked = {src: F.col(src) * F.col(f"_s._x_{src}") for src in sources if src in fp.columns}
+    # The result holds every area under every scenario, so this product is the result itself.
+    exploded = origin_rows.crossJoin(defs)
+    shocked = {
+        src: F.col(src) * F.coalesce(F.try_element_at("shocks", F.lit(src)), F.lit(1.0)) for src in sources if src in fp.columns
+    }
     recomputed = {out: pct_change(shocked[src], F.col(f"_base_{out}")) for out, (src, _) in PCT_CHANGES.items()}
     anomaly = F.try_divide(shocked["rainfall_mm"] - F.col("_rain_mean"), F.when(F.col("_rain_mean") != 0, F.col("_rain_mean")))
     stage1 = exploded.withColumns({**shocked, **recomputed, "rainfall_anomaly": anomaly})

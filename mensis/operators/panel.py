@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mensis.sources.monthly import fx_monthly, food_cpi_monthly, rainfall_monthly
+from mensis.functions.columns import strip
 from mensis.sources.quotes import clean_quotes
 from mensis.sources.sheets import WORLD_COLUMNS, world_monthly
 from mensis.sources.tables import table
@@ -38,9 +39,12 @@ def in_span(df: DataFrame, start: str = PANEL_START, end: str = PANEL_END) -> Da
     return df.where(F.col("month").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
 
 
+FUELS = ("pms", "ago")
+
+
 def fuel_monthly(quotes: DataFrame) -> DataFrame:
     """Monthly petrol (pms) and diesel (ago) prices per area from cleaned quotes."""
-    fuel = quotes.where(F.col("commodity").isin("pms", "ago"))
+    fuel = quotes.where(F.col("commodity").isin(*FUELS))
     return fuel.groupBy(KEY, F.trunc("obs_date", "month").alias("month")).agg(
         F.avg(F.when(F.col("commodity") == "pms", F.col("price"))).alias("pms_price"),
         F.avg(F.when(F.col("commodity") == "ago", F.col("price"))).alias("diesel_price"),
@@ -98,7 +102,8 @@ def build_aligned_panel(
 def load_panel_inputs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     names = ["areas", "fx_rates", "rain_gauges", "cpi_releases", "sheet_rows"]
     inputs = {name: table(spark, tables_dir, name) for name in names}
-    inputs["quotes"] = clean_quotes(table(spark, tables_dir, "price_quotes"))
+    quotes = table(spark, tables_dir, "price_quotes")
+    inputs["quotes"] = clean_quotes(quotes.where(F.lower(strip("commodity")).isin(*FUELS)))
     return inputs
 
 

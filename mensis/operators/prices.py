@@ -13,7 +13,8 @@ SERIES = [KEY, "commodity"]
 # Rank error of the approximate percentiles: 1/accuracy of the group size.
 QUANTILE_ACCURACY = 1_000
 # Relative standard deviation of the distinct-market sketch.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the sketch size: about 0.8% standard error.
+DISTINCT_LOG_SIZE = 14
 
 
 def approx_price_quantiles_of(quotes: DataFrame) -> DataFrame:
@@ -32,10 +33,10 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_markets_reporting_of(quotes: DataFrame) -> DataFrame:
-    """Exact quote count and a HyperLogLog++ estimate of distinct markets per area and month."""
+    """Exact quote count and a sketch of distinct markets per area and month, exact for small numbers."""
     return quotes.groupBy(KEY, month_start("obs_date").alias("month")).agg(
         F.count(F.lit(1)).alias("n_quotes"),
-        F.approx_count_distinct("market", DISTINCT_RSD).alias("markets"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("market", DISTINCT_LOG_SIZE)).alias("markets"),
     )
 
 

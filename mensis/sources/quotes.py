@@ -40,13 +40,17 @@ def with_readings(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_quotes(raw: DataFrame) -> DataFrame:
+def clean_quotes(raw: DataFrame, days: tuple[str, str] | None = None) -> DataFrame:
     """Typed, de-duplicated quotes with a readable observation day.
 
     The commodity label is trimmed and lower-cased; an unreadable price
-    becomes null but the quote is kept. No value is clipped.
+    becomes null but the quote is kept. No value is clipped. Quotes outside
+    the inclusive range of ``days`` are left out; copies repeat the whole row,
+    so that happens before they are dropped.
     """
-    q = with_readings(distinct_quotes(raw)).where(F.col("_obs_day").isNotNull())
+    day = read_date("obs_date", OBS_DATE_FORMATS)
+    wanted = day.isNotNull() if days is None else day.between(*(F.to_date(F.lit(d)) for d in days))
+    q = with_readings(distinct_quotes(raw.where(wanted)))
     return q.select(
         "quote_id",
         "area_id",
@@ -94,9 +98,9 @@ def ingest_price_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantined and repeated) under a fresh work folder; returns the cleaned
     table as read back from storage.
     """
-    raw = table(spark, tables_dir, "price_quotes").select(*RAW_QUOTE_COLUMNS)
+    raw = table(spark, tables_dir, "price_quotes")
     out = new_work_dir(spark, "quotes")
-    readings = with_readings(distinct_quotes(raw))
+    readings = with_readings(raw.dropDuplicates(["quote_id"]))
     clean = readings.where(F.col("_obs_day").isNotNull()).select(
         "quote_id", "area_id", "market",
         F.lower(strip("commodity")).alias("commodity"),
@@ -104,7 +108,7 @@ def ingest_price_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "source", "received_at",
     )
     clean.write.mode("overwrite").parquet(os.path.join(out, "quotes"))
-    readings.where(F.col("_obs_day").isNull()).select(*RAW_QUOTE_COLUMNS).write.mode(
+    readings.where(F.col("_obs_day").isNull()).select(raw.columns).write.mode(
         "overwrite"
     ).parquet(os.path.join(out, "quarantine"))
     stored = spark.read.parquet(os.path.join(out, "quotes"))
@@ -141,7 +145,7 @@ def quotes_in_window(
     spark: SparkSession, tables_dir: str, start: str = "2010-01-01", end: str = "2024-12-01"
 ) -> DataFrame:
     """Monthly mean prices from quotes clipped to an inclusive day window."""
-    kept = clip_days(load_clean_quotes(spark, tables_dir), start, end)
+    kept = clean_quotes(table(spark, tables_dir, "price_quotes"), (start, end))
     return monthly_price_table(kept).select("area_id", "commodity", "month", "price", "n_quotes")
 
 

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,11 @@ def month_rows(name: str, monthly: DataFrame) -> DataFrame:
 
 
 def source_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per panel source: loaded or not, monthly rows, first and last month."""
+    """One row per panel source: loaded or not, monthly rows, first and last month.
+
+    Each source is counted on its own, so one that is missing or cannot be
+    read is reported and the others still count.
+    """
 
     def t(name: str) -> DataFrame:
         return table(spark, tables_dir, name)
@@ -49,13 +54,7 @@ def source_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = []
     for name, build in builders.items():
         try:
-            monthly = build()
-            parts.append(month_rows(name, monthly))
-        except AnalysisException:
-            parts.append(
-                spark.createDataFrame([(name, False, 0, None, None)], STATUS_SCHEMA)
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            parts.append(tuple(month_rows(name, build()).first()))
+        except (PySparkException, Py4JJavaError):
+            parts.append((name, False, 0, None, None))
+    return spark.createDataFrame(parts, STATUS_SCHEMA)

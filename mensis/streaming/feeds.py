@@ -1,12 +1,12 @@
 """Streaming ingest of the quote and rate feeds.
 
-Both jobs read a landed folder as a file stream, de-duplicate re-deliveries
-with watermark-bounded state (copies repeat the whole row, event time
-included), and hand each micro-batch to ``foreachBatch``. A batch writes
-its partial aggregates to a folder named by its batch id in overwrite mode,
-so a replay after a restart rewrites the same files instead of adding to
-them; the streaming checkpoint records which batches are done. Published
-tables are derived from the partials.
+Both jobs read a landed folder as a file stream and hand each micro-batch to
+``foreachBatch``, which writes its cleaned rows to a folder named by the
+batch id in overwrite mode. A replay after a restart rewrites the same files
+instead of adding to them, and the streaming checkpoint records which
+batches are done. Published tables are derived from the stored rows, where
+re-deliveries are dropped, so neither the number of files nor their order
+changes a result.
 """
 
 from __future__ import annotations
@@ -23,19 +23,17 @@ from mensis.functions.columns import plain_decimal, read_date, settled, strip
 from mensis.sources.quotes import RAW_QUOTE_COLUMNS, clean_quotes
 from mensis.sources.tables import new_work_dir
 
-# Re-deliveries arrive together, so a week of event-time slack bounds the dedup state.
-DEDUP_DELAY = "7 days"
 FX_JUMP = 10.0
 
 
-def feed_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, path: str) -> DataFrame:
     """A landed parquet table read as a file stream with the table's schema.
 
     A folder of part files streams as it is; a single landed file streams
     from its folder, restricted to that file name.
     """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema)
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
@@ -59,34 +57,23 @@ def monthly_price_stream(spark: SparkSession, source: str, state_dir: str) -> Da
     Returns the published monthly table (one row per area, commodity and
     month), written under ``state_dir/monthly``.
     """
-    partials_dir = os.path.join(state_dir, "partials")
-    late_dir = os.path.join(state_dir, "late")
-    quotes = (
-        feed_stream(spark, source)
-        .select(*RAW_QUOTE_COLUMNS)
-        .withWatermark("received_at", DEDUP_DELAY)
-        .dropDuplicates(["quote_id", "received_at"])
-    )
+    rows_dir = os.path.join(state_dir, "rows")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        clean = clean_quotes(batch).withColumn("_late", is_late())
-        clean.where("_late").drop("_late").write.mode("overwrite").parquet(os.path.join(late_dir, f"batch={batch_id}"))
-        partial = (
-            clean.where(~F.col("_late"))
-            .groupBy(KEY, "commodity", month_start("obs_date").alias("month"))
-            .agg(
-                F.sum("price").alias("price_sum"),
-                F.count(F.lit(1)).alias("n_quotes"),
-                F.count("price").alias("n_priced"),
-            )
-        )
-        partial.write.mode("overwrite").parquet(os.path.join(partials_dir, f"batch={batch_id}"))
+        clean_quotes(batch).write.mode("overwrite").parquet(os.path.join(rows_dir, f"batch={batch_id}"))
 
+    quotes = feed_stream(spark, source).select(*RAW_QUOTE_COLUMNS)
     run_available(quotes.writeStream.foreachBatch(handle), os.path.join(state_dir, "checkpoint"))
-    schema = "area_id bigint, commodity string, month date, price_sum double, n_quotes bigint, n_priced bigint"
-    partials = spark.read.schema(schema).parquet(partials_dir)
-    monthly = partials.groupBy(KEY, "commodity", "month").agg(
-        F.sum("price_sum").alias("_sum"), F.sum("n_quotes").alias("n_quotes"), F.sum("n_priced").alias("n_priced")
+    schema = (
+        "quote_id bigint, area_id bigint, market string, commodity string, obs_date date, price double, "
+        "source string, received_at timestamp"
+    )
+    stored = spark.read.schema(schema).parquet(rows_dir).drop("batch").dropDuplicates(["quote_id"])
+    stored.where(is_late()).write.mode("overwrite").parquet(os.path.join(state_dir, "late"))
+    monthly = (
+        stored.where(~is_late())
+        .groupBy(KEY, "commodity", month_start("obs_date").alias("month"))
+        .agg(F.sum("price").alias("_sum"), F.count(F.lit(1)).alias("n_quotes"), F.count("price").alias("n_priced"))
     )
     published = monthly.select(
         KEY, "commodity", "month",
@@ -107,30 +94,24 @@ def stream_monthly_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fx_jump_stream(spark: SparkSession, source: str, areas: DataFrame, state_dir: str) -> DataFrame:
     """Alerts where an area's official rate rose more than 10% over three calendar months."""
-    partials_dir = os.path.join(state_dir, "partials")
-    rates = (
-        feed_stream(spark, source)
-        .select("currency_code", "rate_date", "rate_text", "rate_type", "published_at")
-        .withWatermark("published_at", DEDUP_DELAY)
-        .dropDuplicates(["currency_code", "rate_date", "rate_text", "rate_type", "published_at"])
-    )
+    rows_dir = os.path.join(state_dir, "rows")
+    columns = ["currency_code", "rate_date", "rate_text", "rate_type", "published_at"]
+    rates = feed_stream(spark, source).select(*columns)
     area_currency = areas.select(KEY, "currency_code")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        official = batch.select(
-            "currency_code",
-            month_start(read_date("rate_date", FX_DATE_FORMATS)).alias("month"),
-            plain_decimal("rate_text").alias("rate"),
-            F.lower(strip("rate_type")).alias("rate_type"),
-        ).where(F.col("month").isNotNull() & (F.col("rate_type") == "official") & F.col("rate").isNotNull())
-        partial = official.groupBy("currency_code", "month").agg(
-            F.sum("rate").alias("rate_sum"), F.count(F.lit(1)).alias("n")
-        )
-        partial.write.mode("overwrite").parquet(os.path.join(partials_dir, f"batch={batch_id}"))
+        batch.write.mode("overwrite").parquet(os.path.join(rows_dir, f"batch={batch_id}"))
 
     run_available(rates.writeStream.foreachBatch(handle), os.path.join(state_dir, "checkpoint"))
-    partials = spark.read.schema("currency_code string, month date, rate_sum double, n bigint").parquet(partials_dir)
-    per_currency = partials.groupBy("currency_code", "month").agg((F.sum("rate_sum") / F.sum("n")).alias("fx_official"))
+    schema = "currency_code string, rate_date string, rate_text string, rate_type string, published_at timestamp"
+    stored = spark.read.schema(schema).parquet(rows_dir).select(*columns).distinct()
+    official = stored.select(
+        "currency_code",
+        month_start(read_date("rate_date", FX_DATE_FORMATS)).alias("month"),
+        plain_decimal("rate_text").alias("rate"),
+        F.lower(strip("rate_type")).alias("rate_type"),
+    ).where(F.col("month").isNotNull() & (F.col("rate_type") == "official") & F.col("rate").isNotNull())
+    per_currency = official.groupBy("currency_code", "month").agg(F.avg("rate").alias("fx_official"))
     monthly = per_currency.join(area_currency, "currency_code").select(KEY, "month", "fx_official")
     earlier = monthly.select(KEY, F.add_months("month", 3).alias("month"), F.col("fx_official").alias("_earlier"))
     change = pct_change(F.col("fx_official"), F.col("_earlier"))

@@ -19,6 +19,9 @@ from mensis.sources.store import (
     write_panel_store,
 )
 from mensis.sources.tables import table
+from mensis.operators.monitor import scenario_definitions
+from mensis.operators.prices import approx_markets_reporting_of
+from mensis.sources.status import source_status
 from mensis.streaming.feeds import monthly_price_stream
 from mensis.sources.quotes import monthly_price_table
 from mensis.streaming.feeds import is_late
@@ -113,3 +116,41 @@ def test_price_stream_restart_and_batches(spark):
         assert (got[k]["price"] is None) == (v["price"] is None)
         if v["price"] is not None:
             assert got[k]["price"] == pytest.approx(v["price"], rel=1e-12)
+
+
+def test_price_stream_does_not_depend_on_files_or_their_order(spark):
+    raw = table(spark, data_dir("sf0.001"), "price_quotes")
+    results = []
+    for parts in (raw.coalesce(1), raw.repartition(4), raw.repartitionByRange(4, F.col("received_at").desc())):
+        feed, state = os.path.join(fresh_dir(), "feed"), fresh_dir()
+        parts.write.parquet(feed)
+        published = monthly_price_stream(spark, feed, state).drop("price")
+        results.append((as_set(published), spark.read.parquet(os.path.join(state, "late")).count()))
+    assert results[0] == results[1] == results[2]
+    assert results[0][1] == clean_quotes(raw).where(is_late()).count()
+
+
+def test_damaged_source_is_reported_and_the_others_count(spark):
+    folder = fresh_dir()
+    for name in os.listdir(data_dir("sf0.001")):
+        if name != "cpi_releases.parquet":
+            os.symlink(os.path.join(data_dir("sf0.001"), name), os.path.join(folder, name))
+    os.remove(os.path.join(folder, "rain_gauges.parquet"))
+    with open(os.path.join(folder, "rain_gauges.parquet"), "wb") as file:
+        file.write(b"PAR1 made-up damage PAR1")
+    loaded = {row["source"]: row["loaded"] for row in source_status(spark, folder).collect()}
+    assert [name for name, ok in loaded.items() if not ok] == ["food_cpi", "rainfall"]
+
+
+def test_few_markets_are_counted_exactly(spark):
+    # made-up quotes: area k has k markets
+    rows = [(k, f"market {m} of {k}", "2020-01-05") for k in range(1, 10) for m in range(k)]
+    quotes = spark.createDataFrame(rows, "area_id long, market string, day string").withColumn("obs_date", F.to_date("day"))
+    assert all(row["markets"] == row["area_id"] for row in approx_markets_reporting_of(quotes).collect())
+
+
+def test_scenarios_shock_only_what_they_name(spark):
+    table_rows = [("baseline", None, None), ("dear", "fx_official", 1.5), ("dear", "diesel_price", 2.0)]
+    scenarios = spark.createDataFrame(table_rows, "scenario string, measure string, multiplier double")
+    found = {row["scenario"]: row["shocks"] for row in scenario_definitions(scenarios).collect()}
+    assert found == {"baseline": {}, "dear": {"fx_official": 1.5, "diesel_price": 2.0}}
