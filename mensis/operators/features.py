@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mensis.functions.columns import flag, pct_change, risk_class, risk_zone, settled, zone_excess
 from mensis.operators.panel import KEY, aligned_monthly_panel, month_spine
-from mensis.sources.tables import table
+from mensis.sources.tables import source_table, table
 
 # Percent-change features: output -> (panel column, months back).
 PCT_CHANGES = {
@@ -132,7 +132,7 @@ def feature_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_features(
         aligned_monthly_panel(spark, tables_dir),
         table(spark, tables_dir, "areas"),
-        table(spark, tables_dir, "holiday_months"),
+        source_table(spark, tables_dir, "holiday_months"),
     )
 
 
@@ -200,7 +200,7 @@ def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def holiday_month_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """1 in the months where an area's moving holiday falls, else 0."""
     spine = area_spine(spark, tables_dir)
-    flagged = with_holiday_flag(spine, table(spark, tables_dir, "areas"), table(spark, tables_dir, "holiday_months"))
+    flagged = with_holiday_flag(spine, table(spark, tables_dir, "areas"), source_table(spark, tables_dir, "holiday_months"))
     return flagged.select(KEY, "month", "holiday_flag")
 
 

@@ -592,3 +592,42 @@ SELECT d.area_id, d.indicator, d.period_start, CAST(d.period_start + INTERVAL 59
        d.lag AS best_lag, d.r, d.n_pairs, b.best_lag AS whole_best_lag, d.lag = b.best_lag AS holds
 FROM ds_best d LEFT JOIN best_lead b USING (area_id, indicator)
 """
+
+ALERT_SCORECARD_SQL = f"""
+WITH fired AS ({ALERTS_SQL}), months AS ({ALIGNED_MONTHLY_PANEL_SQL}),
+surges AS (
+    SELECT now.area_id, now.month
+    FROM months now JOIN months before ON now.area_id = before.area_id AND now.month = before.month + INTERVAL 1 MONTH
+    WHERE round(now.food_cpi_yoy, 9) > 25 AND round(before.food_cpi_yoy, 9) <= 25
+),
+known AS (
+    SELECT m.area_id, m.month
+    FROM months m JOIN months later
+        ON m.area_id = later.area_id AND later.month BETWEEN m.month + INTERVAL 2 MONTH AND m.month + INTERVAL 6 MONTH
+    GROUP BY ALL HAVING count(later.food_cpi_yoy) = 5
+),
+outcomes AS (
+    SELECT k.area_id, k.month, count(s.month) > 0 AS hit
+    FROM known k LEFT JOIN surges s
+        ON k.area_id = s.area_id AND s.month BETWEEN k.month + INTERVAL 3 MONTH AND k.month + INTERVAL 6 MONTH
+    GROUP BY ALL
+),
+rules(rule) AS (VALUES ('fx_3m'), ('petrol_3m'), ('diesel_3m'), ('cereals_3m'), ('dry_season'), ('planting_dry')),
+judged AS (
+    SELECT f.rule, count(*) AS n_alerts, count_if(o.hit) AS n_hits
+    FROM fired f JOIN outcomes o USING (area_id, month) GROUP BY f.rule
+),
+warned AS (
+    SELECT f.rule, count(DISTINCT (s.area_id, s.month)) AS n_warned
+    FROM surges s JOIN fired f
+        ON s.area_id = f.area_id AND s.month BETWEEN f.month + INTERVAL 3 MONTH AND f.month + INTERVAL 6 MONTH
+    WHERE s.month >= DATE '2010-07-01' GROUP BY f.rule
+),
+totals AS (
+    SELECT (SELECT count_if(hit) / nullif(count(*), 0) FROM outcomes) AS base_rate,
+        (SELECT count(*) FROM surges WHERE month >= DATE '2010-07-01') AS n_surges
+)
+SELECT rule, coalesce(n_alerts, 0) AS n_alerts, coalesce(n_hits, 0) AS n_hits, n_hits / n_alerts AS precision,
+    base_rate, n_surges, coalesce(n_warned, 0) AS n_warned, coalesce(n_warned, 0) / nullif(n_surges, 0) AS recall
+FROM rules LEFT JOIN judged USING (rule) LEFT JOIN warned USING (rule) CROSS JOIN totals
+"""

@@ -14,7 +14,7 @@ from mensis.sources.monthly import fx_monthly, food_cpi_monthly, rainfall_monthl
 from mensis.functions.columns import strip
 from mensis.sources.quotes import clean_quotes
 from mensis.sources.sheets import WORLD_COLUMNS, world_monthly
-from mensis.sources.tables import table
+from mensis.sources.tables import source_table, table
 
 KEY = "area_id"
 PANEL_START = "2010-01-01"
@@ -100,9 +100,11 @@ def build_aligned_panel(
 
 
 def load_panel_inputs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    names = ["areas", "fx_rates", "rain_gauges", "cpi_releases", "sheet_rows"]
-    inputs = {name: table(spark, tables_dir, name) for name in names}
-    quotes = table(spark, tables_dir, "price_quotes")
+    """The raw tables of the panel; a source that cannot be opened has no rows, only ``areas`` must exist."""
+    names = ["fx_rates", "rain_gauges", "cpi_releases", "sheet_rows"]
+    inputs = {name: source_table(spark, tables_dir, name) for name in names}
+    inputs["areas"] = table(spark, tables_dir, "areas")
+    quotes = source_table(spark, tables_dir, "price_quotes")
     inputs["quotes"] = clean_quotes(quotes.where(F.lower(strip("commodity")).isin(*FUELS)))
     return inputs
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mensis.functions.columns import month_start, pct_change, settled
 from mensis.operators.panel import KEY
 from mensis.sources.quotes import load_clean_quotes, monthly_price_table
+from mensis.sources.tables import cut_lineage, new_work_dir
 
 SERIES = [KEY, "commodity"]
 # Rank error of the approximate percentiles: 1/accuracy of the group size.
@@ -15,6 +18,8 @@ QUANTILE_ACCURACY = 1_000
 # Relative standard deviation of the distinct-market sketch.
 # Base-2 logarithm of the sketch size: about 0.8% standard error.
 DISTINCT_LOG_SIZE = 14
+# How many times too high or too low a price must be to look like a slipped decimal point.
+TYPO_FACTOR = 10
 
 
 def approx_price_quantiles_of(quotes: DataFrame) -> DataFrame:
@@ -100,3 +105,33 @@ def local_price_shocks_of(monthly: DataFrame, months: int = 3, threshold: float
 def local_price_shocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three-month price shocks of every local commodity per area, flagged above 15%."""
     return local_price_shocks_of(monthly_price_table(load_clean_quotes(spark, tables_dir)))
+
+
+def with_typical_price(quotes: DataFrame, factor: float = TYPO_FACTOR) -> DataFrame:
+    """Priced quotes with the year's median price of their series, and ``suspect`` where ``factor`` times off.
+
+    The median merges counts per distinct price, so a series with very many
+    quotes costs no more than its price list.
+    """
+    priced = quotes.where(F.col("price").isNotNull()).withColumn("year", F.year("obs_date"))
+    typical = priced.groupBy(*SERIES, "year").agg(F.median("price").alias("typical_price"))
+    ratio = F.try_divide("price", "typical_price")
+    off = (F.round(ratio, 9) >= factor) | (F.round(ratio * factor, 9) <= 1)
+    return priced.join(typical, [*SERIES, "year"]).withColumn("suspect", (F.col("typical_price") > 0) & off)
+
+
+def price_typo_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quotes wrong by a factor of ten or more, with their monthly mean price with and without such quotes.
+
+    Also writes ``screened_prices``, the monthly prices of every series without them.
+    """
+    judged = cut_lineage(with_typical_price(load_clean_quotes(spark, tables_dir)))
+    by_month = [*SERIES, "month"]
+    judged = judged.withColumn("month", month_start("obs_date"))
+    monthly = judged.groupBy(*by_month).agg(
+        F.avg("price").alias("month_price"), F.avg(F.when(~F.col("suspect"), F.col("price"))).alias("screened_price")
+    )
+    path = os.path.join(new_work_dir(spark, "price-screen"), "screened_prices")
+    monthly.write.parquet(path)
+    suspects = judged.where("suspect").join(spark.read.parquet(path), by_month)
+    return suspects.select("quote_id", *SERIES, "obs_date", "price", "typical_price", "month_price", "screened_price")

@@ -23,7 +23,7 @@ from mensis.operators.panel import (
     panel_summary_of,
 )
 from mensis.sources.status import source_status
-from mensis.sources.tables import cut_lineage, new_work_dir, table
+from mensis.sources.tables import cut_lineage, new_work_dir, source_table, table
 
 CATALOGUE_SCHEMA = "table string, path string, rows bigint"
 
@@ -42,7 +42,7 @@ def feature_panel_job(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
     """(aligned panel, feature panel), both checkpointed once."""
     panel = cut_lineage(build_aligned_panel(**load_panel_inputs(spark, tables_dir)))
     fp = cut_lineage(
-        with_features(panel, table(spark, tables_dir, "areas"), table(spark, tables_dir, "holiday_months"))
+        with_features(panel, table(spark, tables_dir, "areas"), source_table(spark, tables_dir, "holiday_months"))
     )
     return panel, fp
 

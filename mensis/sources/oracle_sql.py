@@ -268,3 +268,23 @@ changed AS (
 )
 SELECT *, COALESCE(round(change_3m, 9) > 15.0::DOUBLE, false) AS shock FROM changed
 """
+
+PRICE_TYPO_SCREEN_SQL = f"""
+WITH {CLEAN_QUOTES_CTE},
+priced AS (
+    SELECT quote_id, area_id, commodity, obs_date, price,
+        median(price) OVER (PARTITION BY area_id, commodity, year(obs_date)) AS typical_price
+    FROM clean_quotes WHERE price IS NOT NULL
+),
+judged AS (
+    SELECT *, typical_price > 0
+        AND (round(price / typical_price, 9) >= 10 OR round(10 * price / typical_price, 9) <= 1) AS suspect
+    FROM priced
+),
+screened AS (
+    SELECT *, avg(price) OVER month AS month_price, avg(price) FILTER (NOT suspect) OVER month AS screened_price
+    FROM judged WINDOW month AS (PARTITION BY area_id, commodity, date_trunc('month', obs_date))
+)
+SELECT quote_id, area_id, commodity, obs_date, price, typical_price, month_price, screened_price
+FROM screened WHERE suspect
+"""

@@ -13,6 +13,7 @@ nulls, so the result sits on a dense monthly spine like the other sources.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,14 +72,8 @@ def dense_months(monthly: DataFrame, keys: list[str]) -> DataFrame:
     return spine.join(monthly, [*keys, "month"], "left")
 
 
-def read_series_csv(spark: SparkSession, path: str, spec: SeriesSpec) -> DataFrame:
-    """Monthly means of a headed CSV series (one file or a folder of files).
-
-    Returns the key columns, ``month`` and one double column per matched
-    value rule. Rows whose date does not parse are dropped; values that are
-    not plain decimals are null and do not count towards a month's mean.
-    """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+def series_rows(raw: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """Keys, ``_day`` and values of files that share one header; rows without a readable date are dropped."""
     header = raw.columns
     positions = resolve_columns(header, {"_date": spec.date})
     if "_date" not in positions:
@@ -87,20 +82,37 @@ def read_series_csv(spark: SparkSession, path: str, spec: SeriesSpec) -> DataFra
     missing = sorted(set(spec.keys) - set(key_pos))
     if missing:
         raise ValueError(f"key columns not found: {missing}")
-    value_pos = resolve_columns(header, spec.values)
     cells = raw.toDF(*[f"_c{i}" for i in range(len(header))])
     day = read_date(F.col(f"_c{positions['_date']}"), list(spec.date_formats))
-    rows = cells.select(
+    return cells.select(
         *[strip(F.col(f"_c{i}")).alias(k) for k, i in key_pos.items()],
         day.alias("_day"),
-        *[plain_decimal(F.col(f"_c{i}")).alias(v) for v, i in value_pos.items()],
+        *[plain_decimal(F.col(f"_c{i}")).alias(v) for v, i in resolve_columns(header, spec.values).items()],
     ).where(F.col("_day").isNotNull())
+
+
+def read_series_csv(spark: SparkSession, path: str, spec: SeriesSpec) -> DataFrame:
+    """Monthly means of a headed CSV series (one file or a folder of files).
+
+    Columns are found by each file's own header, and files with equal headers
+    are read together. Returns the key columns, ``month`` and one double
+    column per value rule that matches in any file. Values that are not plain
+    decimals are null and do not count towards a month's mean.
+    """
+    reader = spark.read.option("header", True).option("inferSchema", False)
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in sorted(map(unquote, reader.csv(path).inputFiles())):
+        by_header.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    parts = [series_rows(reader.csv(files), spec) for header, files in by_header.items() if header]
+    if not parts:
+        raise ValueError(f"no headed file in {path}")
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
     if spec.start:
         rows = rows.where(F.col("_day") >= F.to_date(F.lit(spec.start)))
     if spec.end:
         rows = rows.where(F.col("_day") <= F.to_date(F.lit(spec.end)))
-    keys = list(key_pos)
-    monthly = rows.groupBy(*keys, month_start("_day").alias("month")).agg(
-        *[F.avg(v).alias(v) for v in value_pos]
-    )
-    return dense_months(monthly, keys).select(*keys, "month", *value_pos)
+    keys, values = list(spec.keys), [v for v in spec.values if v in rows.columns]
+    monthly = rows.groupBy(*keys, month_start("_day").alias("month")).agg(*[F.avg(v).alias(v) for v in values])
+    return dense_months(monthly, keys).select(*keys, "month", *values)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -14,6 +17,27 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
+# Columns of the tables that a panel can do without.
+SOURCE_SCHEMAS = {
+    "price_quotes": "quote_id bigint, area_id bigint, market string, commodity string, obs_date string, "
+    "price_text string, source string, received_at timestamp, note string",
+    "fx_rates": "currency_code string, rate_date string, rate_text string, rate_type string, published_at timestamp",
+    "rain_gauges": "station_id bigint, area_id bigint, reading_date date, rainfall_mm double, quality string",
+    "cpi_releases": "area_id bigint, period string, food_cpi_yoy string, headline_cpi_yoy string, released_on date",
+    "sheet_rows": "sheet string, line_no int, cells array<string>",
+    "holiday_months": "calendar string, year int, month int",
+}
+
+
+def source_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A landed source, or no rows where its table is missing or cannot be opened; that is logged."""
+    try:
+        return table(spark, tables_dir, name)
+    except (PySparkException, Py4JJavaError) as error:
+        logging.getLogger(__name__).warning("source %s is left out: %s", name, str(error).splitlines()[0])
+        return spark.createDataFrame([], SOURCE_SCHEMAS[name])
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for tables that jobs write and read back.
 

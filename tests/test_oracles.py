@@ -6,7 +6,7 @@ repeated keys.
 
 import pytest
 
-from mensis.operators import features, monitor, oracle_sql as psql, panel, prices, stats, validation
+from mensis.operators import features, monitor, oracle_sql as psql, outlook, panel, prices, stats, validation
 from mensis.sources import monthly, oracle_sql as ssql, quotes, sheets, status, store
 from mensis.streaming import feeds
 from tests.compare import assert_same_rows, duck_over
@@ -26,6 +26,8 @@ CASES = [
     (prices.local_price_inflation, ssql.LOCAL_PRICE_INFLATION_SQL),
     (prices.quote_gap_months, ssql.QUOTE_GAP_MONTHS_SQL),
     (prices.local_price_shocks, ssql.LOCAL_PRICE_SHOCKS_SQL),
+    (prices.price_typo_screen, ssql.PRICE_TYPO_SCREEN_SQL),
+    (outlook.alert_scorecard, psql.ALERT_SCORECARD_SQL),
     (store.panel_roundtrip, psql.ALIGNED_MONTHLY_PANEL_SQL),
     (store.restart_quote_ingest, ssql.INGEST_PRICE_QUOTES_SQL),
     (feeds.stream_monthly_prices, ssql.STREAM_MONTHLY_PRICES_SQL),

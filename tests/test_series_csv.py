@@ -85,3 +85,11 @@ def test_read_series_csv_needs_a_date(spark):
     path = write_csv("a,b\n1,2\n")
     with pytest.raises(ValueError):
         read_series_csv(spark, path, SeriesSpec(date=("date",), values={"b": ("b",)}))
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("date,official,parallel\n2020-01-05,1,10\n")
+    (tmp_path / "b 2.csv").write_text("parallel,date,official\n20,2020-02-05,2\n")
+    spec = SeriesSpec(date=("date",), values={"official": ("official",), "parallel": ("parallel",)})
+    rows = read_series_csv(spark, str(tmp_path), spec).orderBy("month").collect()
+    assert [(r["official"], r["parallel"]) for r in rows] == [(1.0, 10.0), (2.0, 20.0)]
