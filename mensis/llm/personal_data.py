@@ -60,7 +60,7 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
         done = domain.end() if domain else at + 1
         at = text.find("@", done)
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or "0") <= 255 for part in m[0].split(".")):
             spans.append((m.start(), 1, m.end()))
     for m in CARD.finditer(text):
         digits = NOT_DIGIT.sub("", m[0])
