@@ -34,12 +34,28 @@ ORC_OPTIONS = {
     "orc.stripe.size": str(64 << 20),
     "compression": "zstd",
 }
-# Words remembered per Python worker before it starts afresh.
-REMEMBERED = 250_000
+# Words remembered per Python worker, some 200 bytes each, before it starts afresh.
+REMEMBERED = 500_000
+# Words encoded at once; the tokenizer's own results are many times the size of the ids.
+ENCODED_WORDS = 10_000
+# Rows encoded and handed back at once, and characters of text split into words at once.
+ROWS = 500
+SLICE_CHARS = 1_000_000
+
+
+def plain_words(text: str | None) -> list[bytes]:
+    """Words between ASCII white space, with A-Z in lower case where that cannot change the ids.
+
+    Lower case could make a special token of other text, or let a letter join
+    a combining mark that has no capital form; such texts keep their case.
+    """
+    raw = (text or "").encode()
+    special_or_marks = b"<|" in raw or b"\xcc" in raw or b"\xcd" in raw
+    return (raw if special_or_marks else raw.lower()).split()
 
 
 class WordEncoder:
-    """Encodes texts word by word with a tokenizer that drops white space.
+    """Encodes texts word by word with a tokenizer that lower-cases and drops white space.
 
     Such a tokenizer never joins characters across a space, so every distinct
     word is encoded once and looked up afterwards.
@@ -49,21 +65,21 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words: dict[str, bytes] = {"": b""}
+        self.words: dict[bytes, bytes] = {}
 
     def encode_all(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each whole text, little-endian 32-bit; null is the empty text."""
-        for some in text_slices(texts):
+        for some in text_slices(texts, SLICE_CHARS):
             if len(self.words) > REMEMBERED:
-                self.words = {"": b""}
-            unseen: set[str] = set()
-            for text in some:
-                unseen.update(text.split(" "))
-            new = list(unseen.difference(self.words))
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.words.update((w, np.array(e.ids, "<i4").tobytes()) for w, e in zip(new, encoded))
-            for text in some:
-                yield b"".join(map(self.words.__getitem__, text.split(" ")))
+                self.words = {}
+            split = list(map(plain_words, some))
+            new = list(set().union(*split).difference(self.words))
+            for i in range(0, len(new), ENCODED_WORDS):
+                words = new[i:i + ENCODED_WORDS]
+                encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+                self.words.update((w, np.array(e.ids, "<i4").tobytes()) for w, e in zip(words, encoded))
+            for words in split:
+                yield b"".join(map(self.words.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
@@ -86,7 +102,7 @@ def write_token_store(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, offset = word_encoder(definition.value), TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in (whole.slice(i, ROWS) for whole in batches for i in range(0, whole.num_rows, ROWS)):
             blobs = [ids + end for ids in encoder.encode_all(batch.column("text").to_pylist())]
             sizes = np.fromiter(map(len, blobs), np.int64, len(blobs)) // 4
             stops = np.cumsum(sizes)

@@ -44,3 +44,14 @@ def test_token_store_round_trip(spark, odd_docs, no_docs, tmp_path):
         start += len(want)
     token_store.write_token_store(no_docs, WORDS, str(tmp_path / "none"))
     assert token_store.with_checksums(token_store.read_token_store(spark, str(tmp_path / "none"))).count() == 0
+
+
+def test_words_keep_the_ids_of_the_whole_text():
+    with open(WORDS, encoding="utf-8") as file:
+        encoder = token_store.WordEncoder(file.read())
+    draw = random.Random(2)
+    parts = ["H", "E", "s", "\u0331", "\u0301", "\u03a3", "\u0130", "\x0b", "\x1c", "\x85", "\u3000", " ", "\n", "'", "<|ENDOFTEXT|>", "<|endoftext|>"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(10))) for _ in range(5000)]
+    library = Tokenizer.from_file(WORDS)
+    wanted = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, "<i4").tolist() for ids in encoder.encode_all(texts)] == wanted
