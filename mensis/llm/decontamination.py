@@ -22,6 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mensis.llm.document_ids import document_number
 from mensis.sources.tables import table
 
 WINDOW_WORDS = 10
@@ -138,9 +139,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no benchmark window occurs, all columns kept."""
-    hit = contamination(docs, benchmark).where(F.size("hit_words") > 0).select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    """The documents in which no benchmark window occurs, all columns kept.
+
+    A row without a ``doc_id`` is judged by its own text.
+    """
+    found = contamination(docs.withColumn("doc_id", document_number()), benchmark)
+    hit = found.where(F.size("hit_words") > 0).select(F.col("doc_id").alias("number")).distinct()
+    return docs.join(hit, document_number() == hit["number"], "left_anti").select(docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mensis.llm.document_ids import document_number, hashed_number
 from mensis.sources.tables import cut_lineage, table
 
 SHINGLE_WORDS = 3
@@ -237,10 +238,14 @@ def near_duplicate_groups(
 
     One row out per row in. Texts without words, null ones included, share
     fingerprint 0 and are linked like any others. Rows that repeat a
-    ``doc_id`` each keep their own fingerprint. Other columns are left out.
+    ``doc_id`` each keep their own fingerprint. A group in which no row has a
+    ``doc_id`` gets a number by its fingerprints. Other columns are left out.
     """
     marked = cut_lineage(fingerprints(docs, shingle_words))
-    entries = cut_lineage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
+    entries = cut_lineage(
+        marked.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
+        .select("fingerprint", F.coalesce("doc_id", hashed_number("fingerprint")).alias("doc_id"))
+    )
     groups = linked_groups(fingerprint_links(entries, max_bits))
     placed = entries.join(groups, entries.doc_id == groups.node, "left").select(
         "fingerprint", F.coalesce("group", "doc_id").alias("component_id")
@@ -252,9 +257,13 @@ def one_per_group(docs: DataFrame) -> DataFrame:
     """The document with the smallest ``doc_id`` of each near-duplicate group, all columns kept.
 
     Rows that repeat a ``doc_id`` are one document and stay or go together.
+    Rows without one are told apart by their texts, and one row of each text
+    can stay.
     """
-    kept = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    groups = near_duplicate_groups(docs.select(document_number().alias("doc_id"), "text"))
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("number")).distinct()
+    rows = docs.where("doc_id is not null").union(docs.where("doc_id is null").dropDuplicates(["text"]))
+    return rows.join(kept, document_number() == kept["number"], "left_semi").select(docs.columns)
 
 
 def duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mensis.llm.document_ids import document_number
 from mensis.llm.samples import hashed_sample
 from mensis.sources.tables import table
 
@@ -93,7 +94,7 @@ def transition_ratios(docs: DataFrame) -> list[float]:
     ordinary. At most ``TRAINING_DOCUMENTS`` documents are used. Only the
     table of transition counts, bounded by the alphabet, is brought back.
     """
-    sample = hashed_sample(docs.select("doc_id", "text"), TRAINING_DOCUMENTS)
+    sample = hashed_sample(docs.select(document_number().alias("doc_id"), "text"), TRAINING_DOCUMENTS)
     marked = with_known_forms(sample)
     secrets = F.concat(*(F.transform(kind, lambda s: s["value"]) for kind in KINDS[:3]))
     ordinary = F.array_except(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(IDENTIFIER), F.lit(0)), secrets)

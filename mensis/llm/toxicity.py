@@ -21,6 +21,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mensis.llm.document_ids import document_number
 from mensis.sources.tables import cut_lineage, table
 
 # Labelled documents used for fitting, those with the lowest hashes.
@@ -168,9 +169,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that a model fitted on these labels does not call toxic, all columns kept."""
-    toxic = fit_toxicity(docs, labels).score(docs).where("score >= 0.5").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    """The documents that a model fitted on these labels does not call toxic, all columns kept.
+
+    A row without a ``doc_id`` is judged by its own text.
+    """
+    scored = fit_toxicity(docs, labels).score(docs.withColumn("doc_id", document_number()))
+    toxic = scored.where("score >= 0.5").select(F.col("doc_id").alias("number")).distinct()
+    return docs.join(toxic, document_number() == toxic["number"], "left_anti").select(docs.columns)
 
 
 def toxicity_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
