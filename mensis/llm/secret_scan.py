@@ -3,8 +3,9 @@
 Three patterns find assignments, access keys and long hexadecimal strings.
 Other secrets follow no fixed form but look random, so two models of
 character transitions are trained, one on secrets and one on ordinary
-identifiers, and a long token is a secret where the first explains it
-better. The training strings are labelled by the patterns themselves.
+strings, and a token is a secret where the first explains it better. How much
+better is learned for each length, as chance weighs more in short tokens. The
+training strings are labelled by the patterns themselves.
 
 Texts stay in DataFrame expressions. The positions of matches come from the
 lengths of the pieces between them.
@@ -14,13 +15,14 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter, defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mensis.llm.document_ids import document_number
 from mensis.llm.samples import hashed_sample
-from mensis.sources.tables import table
+from mensis.sources.tables import cut_lineage, table
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{12,}"
@@ -30,22 +32,32 @@ ASSIGN_WORDS = ("passw", "secret", "token", "apikey", "api_key")
 KINDS = ("assign", "access", "hex", "random")
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
-IDENTIFIER = r"[A-Za-z][A-Za-z0-9_-]{7,}"
+# A secret has this many characters at least.
+MIN_CHARS = 8
+# An equals sign only fills up the end of a token; elsewhere it parts a name from its value.
+TOKEN = rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{MIN_CHARS},}}={{0,2}}"
 # Documents whose strings train the models, those with the lowest hashes.
 TRAINING_DOCUMENTS = 5_000
 # Pseudo-counts given to every transition: any character may follow in a random string.
 RANDOM_PRIOR = 5.0
 ORDINARY_PRIOR = 0.5
-# Mean log-likelihood ratio per transition from which a token counts as random.
+# Mean log-likelihood ratio per transition from which a token counts as random, where no labelled strings tell.
 MIN_RATIO = 0.7
+# Tokens of this length and longer ones share a limit.
+LONG_CHARS = 32
+# How many times the share of ordinary strings taken for secrets outweighs the share of secrets missed.
+ORDINARY_WEIGHT = 100
+RATIO_STEP = 0.05
 MASK = "<secret>"
 
 SPANS = "array<struct<start:int,stop:int,value:string>>"
 
 
-def _located(text: Column, pattern: str, group: int = 0) -> Column:
-    """All matches of a pattern in order: first character from 0, end, and the value of a group."""
+def _located(text: Column, pattern: str, group: int = 0, among: Column | None = None) -> Column:
+    """Matches of a pattern in order: first character from 0, end, and the value of a group.
+
+    All of them, or those whose value is ``among`` an array.
+    """
     parts = F.arrays_zip(
         F.split(text, pattern).alias("gap"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
@@ -57,7 +69,10 @@ def _located(text: Column, pattern: str, group: int = 0) -> Column:
         start = done["at"] + F.length(part["gap"])
         stop = start + F.length(part["match"])
         span = F.array(F.struct(start.alias("start"), stop.alias("stop"), part["value"].alias("value")))
-        return F.struct(stop.alias("at"), F.concat(done["spans"], span).alias("spans")).cast(state)
+        spans = F.concat(done["spans"], span)
+        if among is not None:
+            spans = F.when(F.array_contains(among, part["value"]), spans).otherwise(done["spans"])
+        return F.struct(stop.alias("at"), spans.alias("spans")).cast(state)
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")).cast(state)
     spans = F.aggregate(parts, start, step, lambda done: done["spans"])
@@ -79,7 +94,7 @@ def with_known_forms(docs: DataFrame) -> DataFrame:
     named = F.lit(False)
     for word in ASSIGN_WORDS:
         named = named | lower.contains(word)
-    long_value = F.filter(_located(text, ASSIGN, 2), lambda s: F.length(s["value"]) >= 8)
+    long_value = F.filter(_located(text, ASSIGN, 2), lambda s: F.length(s["value"]) >= MIN_CHARS)
     return docs.withColumns({
         "assign": _where(named, long_value),
         "access": _where(text.contains("AKIA"), _located(text, ACCESS)),
@@ -87,47 +102,94 @@ def with_known_forms(docs: DataFrame) -> DataFrame:
     })
 
 
-def transition_ratios(docs: DataFrame) -> list[float]:
-    """Log-likelihood ratio, random string over ordinary identifier, of each pair of characters.
+def _tokens(text: Column) -> Column:
+    """The different tokens of a text."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)))
+
 
-    Strings that the known forms find are labelled random, other identifiers
-    ordinary. At most ``TRAINING_DOCUMENTS`` documents are used. Only the
-    table of transition counts, bounded by the alphabet, is brought back.
+def labelled_strings(docs: DataFrame) -> DataFrame:
+    """``value`` and ``random``: what the known forms find is random, other tokens are ordinary.
+
+    At most ``TRAINING_DOCUMENTS`` documents are used. Every string is listed
+    once, however many documents repeat it.
     """
     sample = hashed_sample(docs.select(document_number().alias("doc_id"), "text"), TRAINING_DOCUMENTS)
-    marked = with_known_forms(sample)
-    secrets = F.concat(*(F.transform(kind, lambda s: s["value"]) for kind in KINDS[:3]))
-    ordinary = F.array_except(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(IDENTIFIER), F.lit(0)), secrets)
-    strings = marked.select(
-        F.explode(F.concat(
-            F.transform(secrets, lambda v: F.struct(F.lit(True).alias("random"), v.alias("value"))),
-            F.transform(ordinary, lambda v: F.struct(F.lit(False).alias("random"), v.alias("value"))),
-        )).alias("s")
-    ).select("s.*")
+    secrets = F.transform(F.concat(*KINDS[:3]), lambda s: s["value"])
+    ordinary = _tokens(F.regexp_replace(F.coalesce("text", F.lit("")), f"{HEX}|{ACCESS}|{ASSIGN}", " "))
+
+    def labelled(values: Column, random: bool) -> Column:
+        return F.transform(values, lambda v: F.struct(F.lit(random).alias("random"), v.alias("value")))
+
+    strings = F.concat(labelled(secrets, True), labelled(ordinary, False))
+    return with_known_forms(sample).select(F.explode(strings).alias("s")).select("s.*").distinct()
+
+
+def transition_ratios(strings: DataFrame) -> list[float]:
+    """Log-likelihood ratio, random string over ordinary one, of each pair of ASCII characters.
+
+    Some ordinary strings are secrets of no known form. They must not vouch for
+    themselves, so one use of each pair in ordinary strings is left out. Only
+    the table of transition counts, bounded by the alphabet, is brought back.
+    """
     pairs = strings.where(F.length("value") > 1).select(
         "random", "value", F.explode(F.sequence(F.lit(1), F.length("value") - 1)).alias("i")
     ).groupBy("random", F.expr("substring(value, i, 2)").alias("pair")).count()
     counts = {(row["random"], row["pair"]): row["count"] for row in pairs.collect()}
-
-    def log_shares(random: bool, prior: float) -> list[float]:
-        shares = []
-        for first in ALPHABET:
+    counts = {(random, pair): n if random else n - 1 for (random, pair), n in counts.items()}
+    ratios = [0.0] * (128 * 128)
+    for first in ALPHABET:
+        for random, prior, sign in ((True, RANDOM_PRIOR, 1), (False, ORDINARY_PRIOR, -1)):
             row = [counts.get((random, first + second), 0) + prior for second in ALPHABET]
-            shares += [math.log(n / sum(row)) for n in row]
-        return shares
-
-    return [a - b for a, b in zip(log_shares(True, RANDOM_PRIOR), log_shares(False, ORDINARY_PRIOR))]
+            for second, n in zip(ALPHABET, row):
+                ratios[128 * ord(first) + ord(second)] += sign * math.log(n / sum(row))
+    return ratios
 
 
 def _mean_ratio(value: Column, ratios: list[float]) -> Column:
-    """Mean log-likelihood ratio over the transitions of a string in ``ALPHABET``."""
+    """Mean log-likelihood ratio over the transitions of an ASCII string."""
     known = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
-    codes = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
-    steps = F.zip_with(
-        F.slice(codes, F.lit(1), F.length(value) - 1), F.slice(codes, F.lit(2), F.length(value) - 1),
-        lambda a, b: F.get(known, a * len(ALPHABET) + b),
-    )
-    return F.aggregate(steps, F.lit(0.0), lambda total, r: total + r) / (F.length(value) - 1)
+    state = "struct<last:int,total:double>"
+    start = F.struct(F.lit(0).alias("last"), F.lit(0.0).alias("total")).cast(state)
+
+    def step(done: Column, char: Column) -> Column:
+        code = F.ascii(char)
+        return F.struct(code.alias("last"), (done["total"] + F.get(known, done["last"] * 128 + code)).alias("total"))
+
+    return F.aggregate(F.split(value, ""), start, step, lambda done: done["total"]) / (F.length(value) - 1)
+
+
+def best_limit(random: dict[int, int], ordinary: dict[int, int]) -> float:
+    """The lowest ratio that parts two histograms, in steps of ``RATIO_STEP``, with the least weighted mistakes."""
+    steps = range(min([*random, *ordinary]), max([*random, *ordinary]) + 2)
+    missed, taken, costs = 0, sum(ordinary.values()), []
+    for step in steps:
+        costs.append(missed / sum(random.values()) + ORDINARY_WEIGHT * taken / sum(ordinary.values()))
+        missed, taken = missed + random.get(step, 0), taken - ordinary.get(step, 0)
+    return next(step for step, cost in zip(steps, costs) if cost <= min(costs) + 1e-9) * RATIO_STEP
+
+
+def ratio_limits(strings: DataFrame, ratios: list[float]) -> list[float]:
+    """The least mean ratio of a random token for each length up to ``LONG_CHARS``.
+
+    A piece of a random string is random too, so labelled secrets are cut into
+    pieces of every length. Long ordinary strings are rare and some are secrets
+    of no known form, so ordinary strings count for every length from their own
+    up. A length without labelled secrets has the limit of the next shorter one.
+    """
+    size = F.least(F.length("value"), F.lit(LONG_CHARS))
+    sizes = F.when(F.col("random"), F.sequence(F.lit(MIN_CHARS), size)).otherwise(F.array(size))
+    pieces = strings.where(F.length("value") >= MIN_CHARS).select("random", "value", F.explode(sizes).alias("size"))
+    piece = F.when(F.col("random"), F.expr("substring(value, 1, size)")).otherwise(F.col("value"))
+    step = F.floor(_mean_ratio(piece, ratios) / RATIO_STEP).cast("int").alias("step")
+    found: dict[tuple[int, bool], Counter[int]] = defaultdict(Counter)
+    for row in pieces.select("size", "random", step).groupBy("size", "random", "step").count().collect():
+        found[row["size"], row["random"]][row["step"]] = row["count"]
+    limits, ordinary = [MIN_RATIO] * (LONG_CHARS + 1), Counter()
+    for chars in range(MIN_CHARS, LONG_CHARS + 1):
+        ordinary += found[chars, False]
+        secrets = found[chars, True]
+        limits[chars] = best_limit(secrets, ordinary) if secrets and ordinary else limits[chars - 1]
+    return limits
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -137,16 +199,20 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     patterns may overlap; a random token is reported only where no pattern
     matches. One row out per row in; a null or empty text has no spans.
     """
-    ratios = transition_ratios(docs)
-    text = F.coalesce("text", F.lit(""))
+    strings = cut_lineage(labelled_strings(docs))
+    ratios = transition_ratios(strings)
+    limits = F.array(*map(F.lit, ratio_limits(strings, ratios)))
     known = with_known_forms(docs.select(*(F.col(c) for c in docs.columns if c not in (*KINDS, "spans"))))
-    tokens = _where(text.rlike("[0-9]"), F.filter(_located(text, TOKEN), lambda s: s["value"].rlike("[0-9]")))
+
+    def random(token: Column) -> Column:
+        return _mean_ratio(token, ratios) >= F.get(limits, F.least(F.length(token), F.lit(LONG_CHARS)))
 
     def free(token: Column) -> Column:
         return ~F.exists(F.concat(*KINDS[:3]), lambda s: (s["start"] < token["stop"]) & (token["start"] < s["stop"]))
 
-    found = known.withColumn("random", tokens).withColumn(
-        "random", F.filter("random", lambda s: free(s) & (_mean_ratio(s["value"], ratios) >= MIN_RATIO))
+    text = F.coalesce("text", F.lit(""))
+    found = known.withColumn("random", F.filter(_tokens(text), random)).withColumn(
+        "random", _where(F.size("random") > 0, F.filter(_located(text, TOKEN, among=F.col("random")), free))
     )
 
     def labelled(kind: str) -> Column:
