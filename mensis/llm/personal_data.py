@@ -5,7 +5,9 @@ phone numbers. The field labels every token that holds a digit or an at
 sign. Neighbouring tokens share potentials, and so do tokens of a document
 that repeat the same digits or address however far apart they stand, so a
 number written out once is also recognised where only part of it is given.
-Loopy message passing settles the labels. The field is trained on a bounded
+Every repeat is linked
+to one occurrence, if possible one that a pattern matched. Loopy message
+passing settles the labels. The field is trained on a bounded
 sample of documents, with the patterns' own matches as labels.
 """
 
@@ -35,8 +37,10 @@ TOKEN = re.compile(r"[^\s,;:\"'<>|]*[0-9@][^\s,;:\"'<>|]*")
 # Documents with a digit or an at sign that train the field, those with the lowest hashes.
 TRAINING_DOCUMENTS = 2_000
 TRAINING_STEPS = 300
-MESSAGE_ROUNDS = 10
-# A repeated token is linked to its last occurrence if it has this many digits, or an at sign.
+# Messages have settled once none changes by more than this. The bound on rounds only ends messages that swing for ever.
+SETTLED = 1e-3
+MOST_ROUNDS = 10_000
+# Repeated digits are linked if there are this many.
 LINK_DIGITS = 6
 MIN_PROBABILITY = 0.5
 TOKEN_FEATURES = 15
@@ -75,28 +79,44 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
 class TokenGraph:
     """Tokens of some texts with a digit or an at sign, their features, and the edges between them."""
 
-    def __init__(self, texts: list[str]):
+    def __init__(self, texts: list[str], known: list[list[tuple[int, int, int]]]):
+        """``known`` has the pattern matches of each text."""
         self.owner, self.starts, self.stops, features = [], [], [], []
-        chain, skip = [], []
+        chain, keys, runs = [], [], []
         for owner, text in enumerate(texts):
-            last: dict[str, int] = {}
             for m in TOKEN.finditer(text):
                 node, token = len(self.owner), m[0]
                 digits = NOT_DIGIT.sub("", token)
                 beside = node > 0 and self.owner[-1] == owner and m.start() - self.stops[-1] <= 1
                 if beside:
                     chain.append((node - 1, node))
-                key = token.lower().strip(".()") if "@" in token else digits
-                if "@" in token or len(digits) >= LINK_DIGITS:
-                    if key in last:
-                        skip.append((last[key], node))
-                    last[key] = node
+                plain = "@" not in token and not any(map(str.isalpha, token))
+                if not (beside and plain and runs[-1][1]):
+                    runs.append(([], plain))
+                runs[-1][0].append(node)
+                keys.append(token.lower().strip(".()") if "@" in token else digits)
                 self.owner.append(owner)
                 self.starts.append(m.start())
                 self.stops.append(m.end())
                 features.append(self._features(token, digits, beside))
         self.features = np.array(features, float).reshape(len(features), TOKEN_FEATURES)
-        self.edges = [np.array(edges, int).reshape(-1, 2) for edges in (chain, skip)]
+        self.fixed = self.labels(known)
+        runs = [run for run, _ in runs]
+        self.edges = [np.array(edges, int).reshape(-1, 2) for edges in (chain, self._repeats(keys, runs))]
+
+    def _repeats(self, keys: list[str], runs: list[list[int]]) -> list[tuple[int, int]]:
+        """Links from one occurrence of each repeated token to all others."""
+        places: dict[tuple[int, str], dict[int, int]] = {}
+        for number, run in enumerate(runs):
+            listed = [(keys[node], node) for node in run]
+            for key, node in listed:
+                if "@" in key or len(key) >= LINK_DIGITS:
+                    places.setdefault((self.owner[node], key), {})[node] = number
+        links = set()
+        for nodes in places.values():
+            hub = next((node for node in nodes if self.fixed[node]), next(iter(nodes)))
+            links.update((hub, node) for node, number in nodes.items() if number != nodes[hub] or keys[node] == keys[hub] and node != hub)
+        return sorted(links)
 
     @staticmethod
     def _features(token: str, digits: str, beside: bool) -> list[bool]:
@@ -123,8 +143,8 @@ class SkipChainField:
 
     def __init__(self, texts: list[str], steps: int = TRAINING_STEPS):
         """Maximises the pseudo-likelihood of the pattern labels: each token given its linked ones."""
-        graph = TokenGraph(texts)
-        answers = np.eye(LABELS)[graph.labels([known_spans(text) for text in texts])]
+        graph = TokenGraph(texts, [known_spans(text) for text in texts])
+        answers = np.eye(LABELS)[graph.fixed]
         self.unary = np.zeros((TOKEN_FEATURES, LABELS))
         self.pairs = [np.zeros((LABELS, LABELS)), np.eye(LABELS)]
         for _ in range(steps if len(answers) else 0):
@@ -138,24 +158,41 @@ class SkipChainField:
                 a, b = edges.T
                 potential += 2.0 * ((answers[a].T @ errors[b] + errors[a].T @ answers[b]) / len(answers) - 1e-4 * potential)
 
-    def probabilities(self, graph: TokenGraph, fixed: np.ndarray) -> np.ndarray:
-        """Label probabilities of all tokens; those with a pattern's label in ``fixed`` keep it."""
+    def probabilities(self, graph: TokenGraph) -> np.ndarray:
+        """Label probabilities of all tokens; those with a pattern's label keep it.
+
+        Documents whose messages have
+        settled take no part in further rounds.
+        """
+        fixed, edges = graph.fixed, graph.edges
         own = graph.features @ self.unary
         own[fixed > 0] = np.where(np.eye(LABELS)[fixed[fixed > 0]] > 0, 0.0, -50.0)
-        sources = np.concatenate([e[:, k] for e in graph.edges for k in (0, 1)])
-        targets = np.concatenate([e[:, 1 - k] for e in graph.edges for k in (0, 1)])
-        potentials = np.exp(np.concatenate(
-            [np.broadcast_to(p if k == 0 else p.T, (len(e), LABELS, LABELS)) for p, e in zip(self.pairs, graph.edges) for k in (0, 1)]
-        ))
-        sizes = [len(e) for e in graph.edges for _ in (0, 1)]
+        sources = np.concatenate([e[:, k] for e in edges for k in (0, 1)])
+        targets = np.concatenate([e[:, 1 - k] for e in edges for k in (0, 1)])
+        potentials = np.exp([p if k == 0 else p.T for p in self.pairs for k in (0, 1)])
+        sizes = [len(e) for e in edges for _ in (0, 1)]
+        kinds = np.repeat(np.arange(4), sizes)
         starts = np.cumsum([0, *sizes])
         back = np.concatenate([np.arange(sizes[k]) + starts[k ^ 1] for k in range(4)])
-        messages = np.zeros((len(sources), LABELS))
-        for _ in range(MESSAGE_ROUNDS):
-            belief = own.copy()
-            np.add.at(belief, targets, messages)
-            sent = _normal(belief[sources] - messages[back])
-            messages = 0.5 * messages + 0.5 * np.log(_normal(np.log(np.einsum("ea,eab->eb", sent, potentials) + 1e-30)) + 1e-30)
+        owners = np.array(graph.owner)[sources]
+        messages, belief = np.zeros((len(sources), LABELS)), own.copy()
+        moving = np.arange(len(sources))
+        for _ in range(MOST_ROUNDS):
+            if not len(moving):
+                break
+            source, target = sources[moving], targets[moving]
+            belief[target] = own[target]
+            np.add.at(belief, target, messages[moving])
+            sent = _normal(belief[source] - messages[back[moving]])
+            passed = np.empty_like(sent)
+            for kind, potential in enumerate(potentials):
+                passed[kinds[moving] == kind] = sent[kinds[moving] == kind] @ potential
+            passed = 0.5 * messages[moving] + 0.5 * np.log(passed / passed.sum(axis=1, keepdims=True) + 1e-30)
+            changed = np.abs(passed - messages[moving]).max(axis=1) > SETTLED
+            messages[moving] = passed
+            unsettled = np.zeros(len(graph.owner) and graph.owner[-1] + 1, bool)
+            unsettled[owners[moving[changed]]] = True
+            moving = moving[unsettled[owners[moving]]]
         np.add.at(own, targets, messages)
         return _normal(own)
 
@@ -163,11 +200,10 @@ class SkipChainField:
         """Start, kind, end and whether a pattern matched, for every span of each text in order."""
         known = [known_spans(text) for text in texts]
         found = [[(*span, True) for span in spans] for spans in known]
-        graph = TokenGraph(texts)
+        graph = TokenGraph(texts, known)
         if graph.owner:
-            fixed = graph.labels(known)
-            shares = self.probabilities(graph, fixed)
-            for node in np.flatnonzero((fixed == 0) & (shares[:, 1:].max(axis=1) >= MIN_PROBABILITY)):
+            shares = self.probabilities(graph)
+            for node in np.flatnonzero((graph.fixed == 0) & (shares[:, 1:].max(axis=1) >= MIN_PROBABILITY)):
                 start, stop, owner = graph.starts[node], graph.stops[node], graph.owner[node]
                 token = texts[owner][start:stop]
                 start += len(token) - len(token.lstrip(".-("))
