@@ -5,7 +5,7 @@ phone numbers. The field labels every token that holds a digit or an at
 sign. Neighbouring tokens share potentials, and so do tokens of a document
 that repeat the same digits or address however far apart they stand, so a
 number written out once is also recognised where only part of it is given.
-Every repeat is linked
+Neighbouring groups of digits count as one number, and every repeat is linked
 to one occurrence, if possible one that a pattern matched. Loopy message
 passing settles the labels. The field is trained on a bounded
 sample of documents, with the patterns' own matches as labels.
@@ -14,6 +14,7 @@ sample of documents, with the patterns' own matches as labels.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,8 +41,10 @@ TRAINING_STEPS = 300
 # Messages have settled once none changes by more than this. The bound on rounds only ends messages that swing for ever.
 SETTLED = 1e-3
 MOST_ROUNDS = 10_000
-# Repeated digits are linked if there are this many.
+# Repeated digits are linked if there are this many; fewer are if a card or phone number ends in them.
 LINK_DIGITS = 6
+END_DIGITS = 4
+NUMBER_DIGITS = 19
 MIN_PROBABILITY = 0.5
 TOKEN_FEATURES = 15
 SPAN_TYPE = "array<struct<start:int,kind:int,stop:int,known:boolean>>"
@@ -103,12 +106,16 @@ class TokenGraph:
         self.fixed = self.labels(known)
         runs = [run for run, _ in runs]
         self.edges = [np.array(edges, int).reshape(-1, 2) for edges in (chain, self._repeats(keys, runs))]
+        self.parts = np.array(self._parts(keys, runs, texts, known), int).reshape(-1, 2)
 
     def _repeats(self, keys: list[str], runs: list[list[int]]) -> list[tuple[int, int]]:
-        """Links from one occurrence of each repeated token to all others."""
+        """Links from one occurrence of each repeated token or run of digit groups to all others."""
         places: dict[tuple[int, str], dict[int, int]] = {}
         for number, run in enumerate(runs):
             listed = [(keys[node], node) for node in run]
+            if len(run) > 1:
+                joined = "".join(keys[node] for node in run)
+                listed += [(joined, node) for node in run]
             for key, node in listed:
                 if "@" in key or len(key) >= LINK_DIGITS:
                     places.setdefault((self.owner[node], key), {})[node] = number
@@ -118,6 +125,35 @@ class TokenGraph:
             links.update((hub, node) for node, number in nodes.items() if number != nodes[hub] or keys[node] == keys[hub] and node != hub)
         return sorted(links)
 
+    def _parts(
+        self, keys: list[str], runs: list[list[int]], texts: list[str], known: list[list[tuple[int, int, int]]]
+    ) -> list[tuple[int, int]]:
+        """Links from card and phone numbers to digit groups that, joined, are a part of them."""
+        parts: dict[tuple[int, str], int] = {}
+        for owner, text in enumerate(texts):
+            for start, kind, stop in known[owner]:
+                if KINDS[kind] in ("card", "phone"):
+                    digits = NOT_DIGIT.sub("", text[start:stop])
+                    first, last = bisect_left(self.owner, owner), bisect_left(self.owner, owner + 1)
+                    node, n = bisect_right(self.stops, start, first, last), len(digits)
+                    for i in range(n):
+                        for j in range(i + LINK_DIGITS, n + 1):
+                            parts.setdefault((owner, digits[i:j]), node)
+                    for i in range(n - LINK_DIGITS, n - END_DIGITS + 1):
+                        parts.setdefault((owner, digits[i:]), node)
+        links = set()
+        for run in runs if parts else ():
+            for first in range(len(run)):
+                joined = ""
+                for last in range(first, len(run)):
+                    joined += keys[run[last]]
+                    if len(joined) > NUMBER_DIGITS:
+                        break
+                    whole = parts.get((self.owner[run[first]], joined))
+                    if whole is not None:
+                        links.update((whole, node) for node in run[first:last + 1] if not self.fixed[node])
+        return sorted(links)
+
     @staticmethod
     def _features(token: str, digits: str, beside: bool) -> list[bool]:
         n = len(digits)
@@ -161,10 +197,10 @@ class SkipChainField:
     def probabilities(self, graph: TokenGraph) -> np.ndarray:
         """Label probabilities of all tokens; those with a pattern's label keep it.
 
-        Documents whose messages have
+        Parts of numbers are linked like repeats. Documents whose messages have
         settled take no part in further rounds.
         """
-        fixed, edges = graph.fixed, graph.edges
+        fixed, edges = graph.fixed, [graph.edges[0], np.concatenate([graph.edges[1], graph.parts])]
         own = graph.features @ self.unary
         own[fixed > 0] = np.where(np.eye(LABELS)[fixed[fixed > 0]] > 0, 0.0, -50.0)
         sources = np.concatenate([e[:, k] for e in edges for k in (0, 1)])
