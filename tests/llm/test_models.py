@@ -39,6 +39,15 @@ def test_language_model_counts_and_held_out_gain(tables, odd_docs, no_docs):
     assert language_model.score_texts(no_docs).count() == 0
 
 
+def test_pairs_of_a_frequent_long_word_are_spread_over_shards(spark):
+    text = " ".join(f"notwithstanding w{i}" for i in range(4000))
+    docs = spark.createDataFrame([(0, text)], "doc_id long, text string")
+    frequent = language_model.frequent_words(docs, 20)
+    block = language_model.Block(docs.toArrow(), frequent)
+    shares = [len(block.places(shard, 20)[1]) for shard in range(20)]
+    assert sum(shares) == len(block.pairs) and max(shares) < 0.15 * len(block.pairs)
+
+
 def test_toxicity_on_held_out_documents(tables, odd_docs, no_docs):
     docs, labels = tables
     model = toxicity.fit_toxicity(docs, labels)
