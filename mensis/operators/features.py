@@ -115,13 +115,18 @@ def with_holiday_flag(frame: DataFrame, areas: DataFrame, holiday_months: DataFr
     )
 
 
-def with_features(panel: DataFrame, areas: DataFrame, holiday_months: DataFrame) -> DataFrame:
-    """The full feature panel: changes, anomaly, flags, lags, targets, class and calendar."""
-    out = panel.withColumns(pct_change_columns())
-    out = out.withColumn("rainfall_anomaly", seasonal_anomaly("rainfall_mm"))
+def with_features(
+    panel: DataFrame, areas: DataFrame, holiday_months: DataFrame, keys: tuple[str, ...] = (KEY,)
+) -> DataFrame:
+    """The full feature panel: changes, anomaly, flags, lags, targets, class and calendar.
+
+    ``keys`` tell one series from another where the panel holds several per area.
+    """
+    out = panel.withColumns(pct_change_columns(keys))
+    out = out.withColumn("rainfall_anomaly", seasonal_anomaly("rainfall_mm", keys))
     out = out.withColumns(shock_flag_columns())
-    out = out.withColumns(cpi_lag_columns())
-    out = out.withColumns(lead_target_columns())
+    out = out.withColumns(cpi_lag_columns(keys=keys))
+    out = out.withColumns(lead_target_columns(keys=keys))
     out = out.withColumn("risk_class", risk_class("food_cpi_yoy"))
     out = out.withColumns(calendar_columns())
     return with_holiday_flag(out, areas, holiday_months)

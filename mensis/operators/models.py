@@ -328,20 +328,30 @@ def top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- latest forecast
 
 
-def latest_forecast_of(fp: DataFrame, rows: DataFrame) -> DataFrame:
-    """Per area and horizon: ridge on all complete rows, scored at the newest feature-complete month."""
-    coefs = fit_ridge(rows, [KEY, "horizon"], MODEL_FEATURES, "y", RIDGE_ALPHA)
+def fit_latest(rows: DataFrame, keys: tuple[str, ...] = (KEY,)) -> DataFrame:
+    """Ridge coefficients per series and horizon from all complete rows."""
+    return fit_ridge(rows, [*keys, "horizon"], MODEL_FEATURES, "y", RIDGE_ALPHA)
+
+
+def latest_forecast_of(
+    fp: DataFrame, rows: DataFrame, coefs: DataFrame | None = None, keys: tuple[str, ...] = (KEY,)
+) -> DataFrame:
+    """Per series and horizon: ridge on all complete rows, scored at the newest feature-complete month.
+
+    ``coefs`` are those of ``fit_latest`` where they are at hand.
+    """
+    coefs = fit_latest(rows, keys) if coefs is None else coefs
     feature_ok = F.lit(True)
     for f in MODEL_FEATURES:
         feature_ok = feature_ok & F.col(f).isNotNull()
     origins = fp.where(feature_ok)
-    latest = origins.groupBy(KEY).agg(F.max("month").alias("month"))
-    origin_rows = origins.join(latest, [KEY, "month"]).withColumn(
+    latest = origins.groupBy(*keys).agg(F.max("month").alias("month"))
+    origin_rows = origins.join(latest, [*keys, "month"]).withColumn(
         "horizon", F.explode(F.array(*[F.lit(h) for h in HORIZONS]))
     )
-    scored = score_ridge(origin_rows, coefs, [KEY, "horizon"], MODEL_FEATURES)
+    scored = score_ridge(origin_rows, coefs, [*keys, "horizon"], MODEL_FEATURES)
     return scored.select(
-        KEY, F.col("horizon").cast("int"), F.col("month").alias("origin"),
+        *keys, F.col("horizon").cast("int"), F.col("month").alias("origin"),
         F.add_months("month", F.col("horizon")).alias("target_month"),
         F.col("prediction").alias("forecast"), risk_class("prediction").alias("risk_class"),
     )

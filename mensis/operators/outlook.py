@@ -83,13 +83,17 @@ def reserve_release_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reserve_release_alerts_of(complete_rows(feature_panel(spark, tables_dir), (3,)))
 
 
-def latest_risk_probability_of(fp: DataFrame, rounds: int = CLASSIFIER["maxIter"]) -> DataFrame:
+def latest_risk_probability_of(
+    fp: DataFrame, rounds: int = CLASSIFIER["maxIter"], horizons: tuple[int, ...] = HORIZONS, forecasts: DataFrame | None = None
+) -> DataFrame:
     """Each latest forecast with the chance that inflation exceeds 25% at its horizon.
 
     The chance is null for a horizon with too few surges to learn from.
+    ``forecasts`` are those of the panel where they are at hand.
     """
-    rows = complete_rows(fp)
-    forecasts = cut_lineage(latest_forecast_of(fp, rows).drop("risk_class"))
+    rows = complete_rows(fp, horizons)
+    if forecasts is None:
+        forecasts = cut_lineage(latest_forecast_of(fp, rows))
     origins = assemble(fp.join(forecasts.select(KEY, "horizon", F.col("origin").alias("month")), [KEY, "month"]))
     origins = cut_lineage(origins.select(KEY, "horizon", "features"))
     train = cut_lineage(labelled(rows).select("horizon", "features", "label"))

@@ -16,18 +16,20 @@ from pyspark.sql import functions as F
 
 # Fewer training rows than this fall back to predicting the mean label.
 MIN_TRAIN_ROWS = 5
+# A feature whose training values lie closer together than this has no effect.
+FLAT = 1e-9
 
 
 def solve_ridge(x: np.ndarray, y: np.ndarray, alpha: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
-    """Standardise with the rows' mean and population deviation (0 becomes 1), then ridge.
+    """Standardise with the rows' mean and population deviation, then ridge; flat features get weight 0.
 
     Minimises sum((y - b - w.z)^2) + alpha * sum(w^2) with an unpenalised
     intercept; returns (mean, scale, w, b).
     """
+    flat = np.ptp(x, axis=0) < FLAT
     mu = x.mean(axis=0)
-    sd = x.std(axis=0)
-    sd = np.where(sd == 0, 1.0, sd)
-    z = (x - mu) / sd
+    sd = np.where(flat, 1.0, x.std(axis=0))
+    z = np.where(flat, 0.0, (x - mu) / sd)
     zc = z - z.mean(axis=0)
     yc = y - y.mean()
     gram = zc.T @ zc + alpha * np.eye(x.shape[1])
@@ -54,13 +56,19 @@ def fit_ridge(
     With fewer than ``min_rows`` rows the model predicts the mean label
     (weights zero).
     """
-    p = len(features)
+    rows = train.select(*group, F.col(label).alias("y"), features_array(features).alias("x"))
+    return fit_ridge_arrays(rows, group, alpha, min_rows)
+
+
+def fit_ridge_arrays(train: DataFrame, group: list[str], alpha: float = 10.0, min_rows: int = 0) -> DataFrame:
+    """``fit_ridge`` on an array column ``x`` and label ``y``; groups may have arrays of different lengths."""
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf[features].to_numpy(dtype=float)
-        y = pdf[label].to_numpy(dtype=float)
+        x = np.stack(pdf["x"].to_numpy()).astype(float)
+        y = pdf["y"].to_numpy(dtype=float)
         if len(y) < max(min_rows, 1):
-            mu, sd, w, b = np.zeros(p), np.ones(p), np.zeros(p), float(y.mean()) if len(y) else float("nan")
+            p = x.shape[1]
+            mu, sd, w, b = np.zeros(p), np.ones(p), np.zeros(p), float(y.mean())
         else:
             mu, sd, w, b = solve_ridge(x, y, alpha)
         row = {g: pdf[g].iloc[0] for g in group}
@@ -68,8 +76,7 @@ def fit_ridge(
         return pd.DataFrame({k: v if isinstance(v, list) else [v] for k, v in row.items()})
 
     types = {f.name: f.dataType.simpleString() for f in train.schema.fields}
-    columns = [*group, label, *features]
-    return train.select(*columns).groupBy(*group).applyInPandas(fit, coefficient_schema(group, types))
+    return train.select(*group, "y", "x").groupBy(*group).applyInPandas(fit, coefficient_schema(group, types))
 
 
 def features_array(features: list[str]) -> Column:
@@ -78,7 +85,10 @@ def features_array(features: list[str]) -> Column:
 
 def ridge_prediction(features: list[str]) -> Column:
     """b + sum_i w[i] * (x[i] - mu[i]) / sd[i], on rows joined to their coefficients."""
-    x = features_array(features)
+    return array_prediction(features_array(features))
+
+
+def array_prediction(x: Column) -> Column:
     terms = F.zip_with(
         F.zip_with(x, F.col("mu"), lambda xi, mi: xi - mi),
         F.zip_with(F.col("w"), F.col("sd"), lambda wi, si: wi / si),

@@ -28,12 +28,8 @@ def complete_condition(h: int, features: list[str] = MODEL_FEATURES) -> Column:
     return cond
 
 
-def complete_rows(fp: DataFrame, horizons: tuple[int, ...] = HORIZONS) -> DataFrame:
-    """Rows with every model feature and the horizon's target, one copy per horizon.
-
-    Adds ``horizon``, ``y`` (the target), ``position`` (0-based in month order
-    within area and horizon) and ``n`` (the area's complete rows).
-    """
+def usable_rows(fp: DataFrame, horizons: tuple[int, ...] = HORIZONS) -> DataFrame:
+    """Rows with every model feature and the horizon's target ``y``, one copy per ``horizon``."""
     parts = [
         fp.where(complete_condition(h)).withColumns({"horizon": F.lit(h).cast("int"), "y": F.col(f"target_{h}m")})
         for h in horizons
@@ -41,9 +37,18 @@ def complete_rows(fp: DataFrame, horizons: tuple[int, ...] = HORIZONS) -> DataFr
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
+    return rows
+
+
+def complete_rows(fp: DataFrame, horizons: tuple[int, ...] = HORIZONS) -> DataFrame:
+    """Usable rows with their place in the series.
+
+    Adds ``position`` (0-based in month order within area and horizon) and
+    ``n`` (the area's complete rows).
+    """
     ordered = Window.partitionBy(KEY, "horizon").orderBy("month")
     whole = Window.partitionBy(KEY, "horizon")
-    return rows.withColumns(
+    return usable_rows(fp, horizons).withColumns(
         {"position": (F.row_number().over(ordered) - 1).cast("int"), "n": F.count(F.lit(1)).over(whole)}
     )
 

@@ -19,13 +19,9 @@ FX_DATE_FORMATS = ["yyyy-MM-dd", "yy-MM-dd"]
 CPI_PERIOD_FORMATS = ["yyyy-MM-dd", "yyyy-MM"]
 
 
-def fx_monthly(fx_rates: DataFrame, areas: DataFrame) -> DataFrame:
-    """Official and parallel rate per area and month.
-
-    Rates are averaged per currency first, then spread to every area using
-    that currency, so the join moves monthly rows rather than raw quotes.
-    """
-    rates = (
+def fx_quotes(fx_rates: DataFrame) -> DataFrame:
+    """Distinct exchange-rate quotes with their month, rate and lower-case type."""
+    return (
         fx_rates.select("currency_code", "rate_date", "rate_text", "rate_type", "published_at")
         .dropDuplicates()
         .select(
@@ -33,9 +29,19 @@ def fx_monthly(fx_rates: DataFrame, areas: DataFrame) -> DataFrame:
             month_start(read_date("rate_date", FX_DATE_FORMATS)).alias("month"),
             plain_decimal("rate_text").alias("rate"),
             F.lower(strip("rate_type")).alias("rate_type"),
+            "published_at",
         )
         .where(F.col("month").isNotNull())
     )
+
+
+def fx_monthly(fx_rates: DataFrame, areas: DataFrame) -> DataFrame:
+    """Official and parallel rate per area and month.
+
+    Rates are averaged per currency first, then spread to every area using
+    that currency, so the join moves monthly rows rather than raw quotes.
+    """
+    rates = fx_quotes(fx_rates)
     per_currency = rates.groupBy("currency_code", "month").agg(
         F.avg(F.when(F.col("rate_type") == "official", F.col("rate"))).alias("fx_official"),
         F.avg(F.when(F.col("rate_type") == "parallel", F.col("rate"))).alias("fx_parallel"),
@@ -48,12 +54,18 @@ def fx_monthly(fx_rates: DataFrame, areas: DataFrame) -> DataFrame:
     )
 
 
-def rainfall_monthly(rain_gauges: DataFrame) -> DataFrame:
-    """Mean station rainfall per area and month; every quality flag is kept."""
+def rain_readings(rain_gauges: DataFrame) -> DataFrame:
+    """Distinct station reports with their month and rainfall in mm; every quality flag is kept."""
     rows = rain_gauges.select("station_id", "area_id", "reading_date", "rainfall_mm", "quality").dropDuplicates()
-    value = nan_to_null("rainfall_mm")
+    return rows.select(
+        "area_id", "station_id", month_start("reading_date").alias("month"), nan_to_null("rainfall_mm").alias("mm"), "reading_date"
+    )
+
+
+def rainfall_monthly(rain_gauges: DataFrame) -> DataFrame:
+    """Mean station rainfall per area and month."""
     return (
-        rows.select("area_id", "station_id", month_start("reading_date").alias("month"), value.alias("mm"))
+        rain_readings(rain_gauges)
         .groupBy("area_id", "month")
         .agg(
             F.avg("mm").alias("rainfall_mm"),
@@ -62,18 +74,22 @@ def rainfall_monthly(rain_gauges: DataFrame) -> DataFrame:
     )
 
 
+def cpi_figures(cpi_releases: DataFrame) -> DataFrame:
+    """Distinct released inflation figures with their reference month."""
+    rows = cpi_releases.select("area_id", "period", "food_cpi_yoy", "headline_cpi_yoy", "released_on").dropDuplicates()
+    return rows.select(
+        "area_id",
+        month_start(read_date("period", CPI_PERIOD_FORMATS)).alias("month"),
+        plain_decimal("food_cpi_yoy").alias("food_cpi_yoy"),
+        plain_decimal("headline_cpi_yoy").alias("headline_cpi_yoy"),
+        "released_on",
+    ).where(F.col("month").isNotNull())
+
+
 def food_cpi_monthly(cpi_releases: DataFrame) -> DataFrame:
     """Food and headline inflation per area and reference month."""
-    rows = cpi_releases.select("area_id", "period", "food_cpi_yoy", "headline_cpi_yoy", "released_on").dropDuplicates()
     return (
-        rows.select(
-            "area_id",
-            month_start(read_date("period", CPI_PERIOD_FORMATS)).alias("month"),
-            plain_decimal("food_cpi_yoy").alias("food_cpi_yoy"),
-            plain_decimal("headline_cpi_yoy").alias("headline_cpi_yoy"),
-            "released_on",
-        )
-        .where(F.col("month").isNotNull())
+        cpi_figures(cpi_releases)
         .groupBy("area_id", "month")
         .agg(
             F.avg("food_cpi_yoy").alias("food_cpi_yoy"),

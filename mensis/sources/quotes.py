@@ -25,9 +25,9 @@ CLEAN_QUOTE_COLUMNS = [
 ]
 
 
-def distinct_quotes(raw: DataFrame) -> DataFrame:
+def distinct_quotes(raw: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """One row per quote. Copies are whole-row repeats, so the id decides."""
-    return raw.select(*RAW_QUOTE_COLUMNS).dropDuplicates(["quote_id"])
+    return raw.select(*RAW_QUOTE_COLUMNS, *also).dropDuplicates(["quote_id"])
 
 
 def with_readings(raw: DataFrame) -> DataFrame:
@@ -40,17 +40,17 @@ def with_readings(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_quotes(raw: DataFrame, days: tuple[str, str] | None = None) -> DataFrame:
+def clean_quotes(raw: DataFrame, days: tuple[str, str] | None = None, also: tuple[str, ...] = ()) -> DataFrame:
     """Typed, de-duplicated quotes with a readable observation day.
 
     The commodity label is trimmed and lower-cased; an unreadable price
     becomes null but the quote is kept. No value is clipped. Quotes outside
     the inclusive range of ``days`` are left out; copies repeat the whole row,
-    so that happens before they are dropped.
+    so that happens before they are dropped. Columns named in ``also`` stay.
     """
     day = read_date("obs_date", OBS_DATE_FORMATS)
     wanted = day.isNotNull() if days is None else day.between(*(F.to_date(F.lit(d)) for d in days))
-    q = with_readings(distinct_quotes(raw.where(wanted)))
+    q = with_readings(distinct_quotes(raw.where(wanted), also))
     return q.select(
         "quote_id",
         "area_id",
@@ -60,6 +60,7 @@ def clean_quotes(raw: DataFrame, days: tuple[str, str] | None = None) -> DataFra
         F.col("_price").alias("price"),
         "source",
         "received_at",
+        *also,
     )
 
 

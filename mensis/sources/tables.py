@@ -30,12 +30,18 @@ SOURCE_SCHEMAS = {
 
 
 def source_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A landed source, or no rows where its table is missing or cannot be opened; that is logged."""
-    try:
-        return table(spark, tables_dir, name)
-    except (PySparkException, Py4JJavaError) as error:
-        logging.getLogger(__name__).warning("source %s is left out: %s", name, str(error).splitlines()[0])
-        return spark.createDataFrame([], SOURCE_SCHEMAS[name])
+    """A landed source without its damaged files, or no rows where the table is missing; both are logged.
+
+    Damage may show only while rows are read. What a file holds beyond that
+    point is left out, and the executors log its name.
+    """
+    reader, path = spark.read.option("ignoreCorruptFiles", "true"), os.path.join(tables_dir, f"{name}.parquet")
+    for schema in (None, SOURCE_SCHEMAS[name]):
+        try:
+            return (reader.schema(schema) if schema else reader).parquet(path)
+        except (PySparkException, Py4JJavaError) as error:
+            logging.getLogger(__name__).warning("source %s cannot be opened: %s", name, str(error).splitlines()[0])
+    return spark.createDataFrame([], SOURCE_SCHEMAS[name])
 
 
 def work_root(spark: SparkSession) -> str:
