@@ -14,11 +14,69 @@ def tables(spark):
     return read["documents"], read["labels"]
 
 
-def test_elias_fano_returns_its_values():
+def test_elias_fano_is_read_in_its_coded_form():
     random = np.random.default_rng(0)
-    for top in (10, 1 << 20, 1 << 62):
-        values = np.unique(random.integers(0, top, 3000).astype(np.uint64))
-        assert (language_model.EliasFano(values).values() == values).all()
+    for top in (10, 3000, 1 << 20, 1 << 50):
+        values = np.sort(random.integers(0, top, 3000))
+        places = random.permutation(3000)
+        assert (language_model.EliasFano(values).take(places) == values[places]).all()
+
+
+def test_trie_level_finds_what_a_dictionary_holds():
+    random = np.random.default_rng(1)
+    context = np.minimum(random.geometric(0.1, 5000), 60)
+    successor = random.integers(0, 400, 5000).astype(np.uint32)
+    counts, totals = Counter(zip(context.tolist(), successor.tolist())), np.bincount(context, minlength=70)
+    grams = context.astype(np.uint64) << np.uint64(32) | successor
+    level = language_model.TrieLevel(totals, grams, np.ones(5000, np.int64), 5.0)
+    asked = [(c, s) for c in range(70) for s in range(-0, 402, 3)]
+    codes = level.find(np.array([c for c, _ in asked]), np.array([s for _, s in asked], np.uint32))
+    want = [counts[c, s] / (totals[c] + 5.0) for c, s in asked]
+    found = np.append(0.0, np.exp(-language_model.CODE_STEP * np.arange(255)))[codes]
+    assert np.allclose(found, want, rtol=language_model.CODE_STEP / 2 + 0.001, atol=0)
+
+
+def test_scores_match_a_dictionary_model(spark, odd_docs):
+    """Smoothed probabilities from plain counts, up to the rounding of three probabilities per token."""
+    random = np.random.default_rng(2)
+    words = np.array(["the", "The", "of", "cat", "sat", "é", "notwithstanding"])
+    rows = [(i, " ".join(words[random.choice(7, random.integers(0, 40), p=[.3, .1, .2, .1, .1, .1, .1])])) for i in range(200)]
+    docs = odd_docs.select("doc_id", "text").where("doc_id < 9").union(spark.createDataFrame(rows, "doc_id long, text string").where("doc_id > 20"))
+    texts = [(r["doc_id"], [b"", *(r["text"] or "").encode().lower().split(), b""]) for r in docs.collect()]
+    ones, twos, threes, firsts = Counter(), Counter(), Counter(), Counter()
+    for doc_id, t in texts:
+        if not language_model.is_held_out(doc_id):
+            ones.update(t[1:])
+            firsts.update(t[:-1])
+            twos.update(zip(t, t[1:]))
+            threes.update(zip(t, t[1:], t[2:]))
+    followed = Counter()
+    for (a, b, _), n in threes.items():
+        followed[a, b] += n
+    pair, triple = language_model.SMOOTHING.values()
+    want = {}
+    for doc_id, t in texts:
+        total = 0.0
+        for i in range(1, len(t)):
+            p = (ones[t[i]] + 1) / (ones.total() + len(ones) + 1)
+            p = (twos[t[i - 1], t[i]] + pair * p) / (firsts[t[i - 1]] + pair)
+            if i > 1:
+                p = (threes[t[i - 2], t[i - 1], t[i]] + triple * p) / (followed[t[i - 2], t[i - 1]] + triple)
+            total += math.log10(p)
+        want[doc_id] = total, len(t) - 1
+    for options in ({}, {"block_chars": 20_000, "shards": 7}):
+        found = language_model.score_texts(docs, **options).collect()
+        assert len(found) == len(texts)
+        for row in found:
+            score, tokens = want[row["doc_id"]]
+            assert row["n_tokens"] == tokens and abs(row["score"] - score) <= 0.04 * tokens
+
+
+def test_messages_grow_with_the_corpus(spark, tables):
+    docs = tables[0].select("doc_id", "text").toArrow()
+    few = len(language_model._list_block(64, {})((language_model.pa.scalar(0),), docs.slice(0, 50)))
+    many = sum(len(language_model._list_block(64, {})((language_model.pa.scalar(i),), docs.slice(50 * i, 50))) for i in range(4))
+    assert many <= 4.1 * few
 
 
 def test_language_model_counts_and_held_out_gain(tables, odd_docs, no_docs):
@@ -39,13 +97,15 @@ def test_language_model_counts_and_held_out_gain(tables, odd_docs, no_docs):
     assert language_model.score_texts(no_docs).count() == 0
 
 
-def test_pairs_of_a_frequent_long_word_are_spread_over_shards(spark):
-    text = " ".join(f"notwithstanding w{i}" for i in range(4000))
+def test_what_follows_a_frequent_word_or_pair_is_spread_over_shards(spark):
+    text = " ".join(f"not withstanding w{i}" for i in range(4000))
     docs = spark.createDataFrame([(0, text)], "doc_id long, text string")
-    frequent = language_model.frequent_words(docs, 20)
-    block = language_model.Block(docs.toArrow(), frequent)
-    shares = [len(block.places(shard, 20)[1]) for shard in range(20)]
-    assert sum(shares) == len(block.pairs) and max(shares) < 0.15 * len(block.pairs)
+    _, types, frequent = language_model.count_contexts(docs, 20)
+    block = language_model.Block(docs.toArrow(), 20, frequent)
+    assert types == 4003
+    for grams in block.levels.values():
+        shares = np.diff(grams.ends)
+        assert shares.sum() == len(grams.counts) and shares.max() < 0.15 * len(grams.counts)
 
 
 def test_toxicity_on_held_out_documents(tables, odd_docs, no_docs):
