@@ -31,7 +31,7 @@ LONGEST = 4
 TOP = 2000
 # A phrase is dropped for a longer one that makes up this percentage of its occurrences.
 ABSORBED_PERCENT = 80
-SHARD_CHARS = 8_000_000
+SHARD_CHARS = 5_000_000
 BITMAP_BITS = range(20, 31)
 BITMAP_ROW = 32768
 
