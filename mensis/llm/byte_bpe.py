@@ -38,8 +38,13 @@ from mensis.sources.tables import table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 LONG_BYTES = 64
-# Words and pre-tokens remembered per Python worker before it starts afresh.
-REMEMBERED = 250_000
+# Memory for words and pre-tokens met before, in bytes per Python worker, before it starts afresh.
+REMEMBERED = 160 << 20
+
+
+def remembered_bytes(texts: Iterable[str | bytes]) -> int:
+    """A bound on what it takes to remember these texts with their ids."""
+    return sum(200 + 16 * len(text) for text in texts)
 
 
 class RankBitmap:
@@ -124,6 +129,7 @@ class ByteBpe:
         self.matches = regex.compile(pattern).findall
         self.pretokens: dict[str, bytes] = {}
         self.words: dict[str, bytes | None] = {}
+        self.held = 0
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
         self.no_token = max(self.tokens) + 1
         pairs = sorted(
@@ -207,7 +213,9 @@ class ByteBpe:
     def _learn_pretokens(self, found: Iterable[str]) -> None:
         """Merge the pre-tokens that are not remembered yet."""
         short, short_bytes = [], []
-        for text in set(found).difference(self.pretokens):
+        unseen = set(found).difference(self.pretokens)
+        self.held += remembered_bytes(unseen)
+        for text in unseen:
             piece = text.encode()
             if piece in self.ranks:
                 self.pretokens[text] = np.array(self.ranks[piece], "<u4").tobytes()
@@ -225,13 +233,15 @@ class ByteBpe:
         A word that is empty or has white space at an edge is remembered as
         None: the space beside it is not a safe place to cut.
         """
-        for remembered in (self.pretokens, self.words):
-            if len(remembered) > REMEMBERED:
-                remembered.clear()
+        if self.held > REMEMBERED:
+            self.pretokens.clear()
+            self.words.clear()
+            self.held = 0
         unseen: set[str] = set()
         for text in texts:
             unseen.update(text.split(" ")[1:])
         unseen.difference_update(self.words)
+        self.held += remembered_bytes(unseen)
         matched = {w: self.matches(" " + w) for w in unseen if w and not w[0].isspace() and not w[-1].isspace()}
         first_words = map(self.matches, {text.split(" ", 1)[0] for text in texts})
         self._learn_pretokens(m for found in (*matched.values(), *first_words) for m in found)

@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mensis.llm.byte_bpe import remembered_bytes
 from mensis.llm.slices import text_slices
 from mensis.sources.tables import new_work_dir, table
 
@@ -34,8 +35,8 @@ ORC_OPTIONS = {
     "orc.stripe.size": str(64 << 20),
     "compression": "zstd",
 }
-# Words remembered per Python worker, some 200 bytes each, before it starts afresh.
-REMEMBERED = 500_000
+# Memory for words met before, in bytes per Python worker, before it starts afresh.
+REMEMBERED = 160 << 20
 # Words encoded at once; the tokenizer's own results are many times the size of the ids.
 ENCODED_WORDS = 10_000
 # Rows encoded and handed back at once, and characters of text split into words at once.
@@ -66,14 +67,16 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.words: dict[bytes, bytes] = {}
+        self.held = 0
 
     def encode_all(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each whole text, little-endian 32-bit; null is the empty text."""
         for some in text_slices(texts, SLICE_CHARS):
-            if len(self.words) > REMEMBERED:
-                self.words = {}
+            if self.held > REMEMBERED:
+                self.words, self.held = {}, 0
             split = list(map(plain_words, some))
             new = list(set().union(*split).difference(self.words))
+            self.held += remembered_bytes(new)
             for i in range(0, len(new), ENCODED_WORDS):
                 words = new[i:i + ENCODED_WORDS]
                 encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)

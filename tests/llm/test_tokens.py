@@ -1,5 +1,6 @@
 import os
 import random
+import zlib
 
 import numpy as np
 import tiktoken
@@ -55,3 +56,28 @@ def test_words_keep_the_ids_of_the_whole_text():
     library = Tokenizer.from_file(WORDS)
     wanted = [library.encode(text, add_special_tokens=False).ids for text in texts]
     assert [np.frombuffer(ids, "<i4").tolist() for ids in encoder.encode_all(texts)] == wanted
+
+
+def test_long_words_are_forgotten_in_time(monkeypatch):
+    """Texts without spaces: what is remembered stays within the limit and one portion of text."""
+    draw = random.Random(3)
+    texts = ["".join(draw.choices("日本語のながいぶんしょう", k=1500)) for _ in range(60)]
+    with open(RANKS, "rb") as ranks, open(WORDS, encoding="utf-8") as words:
+        codecs = byte_bpe.ByteBpe(ranks.read()), token_store.WordEncoder(words.read())
+    want = [list(codec.encode_all(texts)) for codec in codecs]
+    for module, codec, ids in zip((byte_bpe, token_store), codecs, want):
+        monkeypatch.setattr(module, "REMEMBERED", 100_000)
+        found = []
+        for text in texts:
+            found += codec.encode_all([text])
+            assert codec.held <= 100_000 + 3 * byte_bpe.remembered_bytes([text])
+        assert found == ids
+
+
+def test_checksums_of_real_rows(spark, odd_docs, tmp_path):
+    library = Tokenizer.from_file(WORDS)
+    token_store.write_token_store(odd_docs, WORDS, str(tmp_path / "ids"))
+    texts = {row["doc_id"]: row["text"] for row in odd_docs.collect()}
+    for row in token_store.with_checksums(token_store.read_token_store(spark, str(tmp_path / "ids"))).collect():
+        ids = library.encode(texts[row["doc_id"]] or "", add_special_tokens=False).ids + [token_store.END_ID]
+        assert row["ids_crc32"] == zlib.crc32(np.array(ids, "<u4").tobytes())
