@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter, defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,38 @@ RATIO_STEP = 0.05
 MASK = "<secret>"
 
 SPANS = "array<struct<start:int,stop:int,value:string>>"
+# Matches are gathered in groups of this many, as adding to an array copies it.
+GROUP = 256
+
+
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _in_groups(
+    items: Column,
+    reach: Callable[[Column], Column],
+    join: Callable[[Column, Column], Column],
+    build: Callable[[Column, Column], Column],
+) -> Column:
+    """An array with the result of ``build`` for each group of items.
+
+    ``build`` gets a group and the position reached before it: the ``reach``
+    of all earlier groups, joined. The work grows in proportion to the items.
+    """
+
+    def of_groups(groups: Column) -> Column:
+        before = F.aggregate(
+            groups, F.array(F.lit(0)), lambda done, group: F.concat(done, F.array(join(F.element_at(done, -1), reach(group)).cast("int")))
+        )
+        return F.zip_with(groups, F.slice(before, F.lit(1), F.size(groups)), build)
+
+    def of_items(every: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(every), F.lit(1)), F.lit(GROUP))
+        return _bound(F.transform(starts, lambda i: F.slice(every, i, F.lit(GROUP))), of_groups)
+
+    return _bound(items, of_items)
 
 
 def _located(text: Column, pattern: str, group: int = 0, among: Column | None = None) -> Column:
@@ -74,8 +107,14 @@ def _located(text: Column, pattern: str, group: int = 0, among: Column | None =
             spans = F.when(F.array_contains(among, part["value"]), spans).otherwise(done["spans"])
         return F.struct(stop.alias("at"), spans.alias("spans")).cast(state)
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")).cast(state)
-    spans = F.aggregate(parts, start, step, lambda done: done["spans"])
+    def located(group: Column, at: Column) -> Column:
+        start = F.struct(at.alias("at"), F.array().cast(SPANS).alias("spans")).cast(state)
+        return F.aggregate(group, start, step, lambda done: done["spans"])
+
+    def length(group: Column) -> Column:
+        return F.aggregate(group, F.lit(0), lambda n, part: n + F.length(part["gap"]) + F.coalesce(F.length(part["match"]), F.lit(0)))
+
+    spans = F.flatten(_in_groups(parts, length, lambda before, here: before + here, located))
     return F.filter(spans, lambda s: s["value"].isNotNull())
 
 
@@ -198,6 +237,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     Positions count characters from 0, ends excluded. Spans of different
     patterns may overlap; a random token is reported only where no pattern
     matches. One row out per row in; a null or empty text has no spans.
+    Columns of ``docs`` named ``spans`` or like a kind are left out.
     """
     strings = cut_lineage(labelled_strings(docs))
     ratios = transition_ratios(strings)
@@ -224,7 +264,10 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """The same table with every secret in ``text`` replaced by ``MASK``; overlapping spans become one."""
+    """The same table with every secret in ``text`` replaced by ``MASK``; overlapping spans become one.
+
+    All other columns stay as they are, whatever their names.
+    """
     state = "struct<at:int,text:string>"
 
     def step(done: Column, span: Column) -> Column:
@@ -232,12 +275,21 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
         added = F.when(span["start"] >= done["at"], F.concat(done["text"], between, F.lit(MASK))).otherwise(done["text"])
         return F.struct(F.greatest(done["at"], span["stop"]).alias("at"), added.alias("text")).cast(state)
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text")).cast(state)
-    masked = F.aggregate(
-        "spans", start, step, lambda done: F.concat(done["text"], F.substring("text", done["at"] + 1, F.length("text")))
-    )
-    found = find_secrets(docs)
-    return found.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))).select(docs.columns)
+    def masked(group: Column, at: Column) -> Column:
+        start = F.struct(at.alias("at"), F.lit("").alias("text")).cast(state)
+        return F.aggregate(group, start, step, lambda done: done["text"])
+
+    def furthest(group: Column) -> Column:
+        return F.aggregate(group, F.lit(0), lambda stop, span: F.greatest(stop, span["stop"]))
+
+    end = F.aggregate("spans", F.lit(0), lambda stop, span: F.greatest(stop, span["stop"]))
+    text = F.concat(F.array_join(_in_groups(F.col("spans"), furthest, F.greatest, masked), ""), F.substring("text", end + 1, F.length("text")))
+    others = [c for c in docs.columns if c != "text"]
+    found = find_secrets(docs.select("doc_id", "text", F.struct(*others).alias("others")))
+    return found.select(*(
+        F.when(F.size("spans") > 0, text).otherwise(F.col("text")).alias(c) if c == "text" else F.col("others")[c].alias(c)
+        for c in docs.columns
+    ))
 
 
 def _listed(spans: Column) -> Column:
