@@ -38,9 +38,12 @@ TOKEN = re.compile(r"[^\s,;:\"'<>|]*[0-9@][^\s,;:\"'<>|]*")
 # Documents with a digit or an at sign that train the field, those with the lowest hashes.
 TRAINING_DOCUMENTS = 2_000
 TRAINING_STEPS = 300
-# Messages have settled once none changes by more than this. The bound on rounds only ends messages that swing for ever.
+# Documents of this length at most are used for training.
+TRAINING_CHARS = 20_000
+# Messages have settled once none changes by more than this. Half of each change is made at first, and after every
+# so many rounds half as much, so that messages that swing settle too.
 SETTLED = 1e-3
-MOST_ROUNDS = 10_000
+DAMPED_ROUNDS = 100
 # Repeated digits are linked if there are this many; fewer are if a card or phone number ends in them.
 LINK_DIGITS = 6
 END_DIGITS = 4
@@ -164,13 +167,18 @@ class TokenGraph:
 
     def labels(self, known: list[list[tuple[int, int, int]]]) -> np.ndarray:
         """For each token 0, or 1 more than the kind of a known span that overlaps it."""
-        found = np.zeros(len(self.owner), int)
+        found, current, at, reached = np.zeros(len(self.owner), int), -1, 0, []
         for node, (owner, start, stop) in enumerate(zip(self.owner, self.starts, self.stops)):
-            for first, kind, last in known[owner]:
-                if first >= stop:
-                    break
-                if last > start:
-                    found[node] = kind + 1
+            if owner != current:
+                current, at, reached = owner, 0, []
+            spans = known[owner]
+            while at < len(spans) and spans[at][0] < stop:
+                reached.append(spans[at])
+                at += 1
+            # Later tokens start further on, so a span that ends before this one is done with.
+            reached = [span for span in reached if span[2] > start]
+            if reached:
+                found[node] = reached[-1][1] + 1
         return found
 
 
@@ -212,10 +220,10 @@ class SkipChainField:
         back = np.concatenate([np.arange(sizes[k]) + starts[k ^ 1] for k in range(4)])
         owners = np.array(graph.owner)[sources]
         messages, belief = np.zeros((len(sources), LABELS)), own.copy()
-        moving = np.arange(len(sources))
-        for _ in range(MOST_ROUNDS):
-            if not len(moving):
-                break
+        moving, done = np.arange(len(sources)), 0
+        while len(moving):
+            step = 0.5 ** (1 + done // DAMPED_ROUNDS)
+            done += 1
             source, target = sources[moving], targets[moving]
             belief[target] = own[target]
             np.add.at(belief, target, messages[moving])
@@ -223,7 +231,7 @@ class SkipChainField:
             passed = np.empty_like(sent)
             for kind, potential in enumerate(potentials):
                 passed[kinds[moving] == kind] = sent[kinds[moving] == kind] @ potential
-            passed = 0.5 * messages[moving] + 0.5 * np.log(passed / passed.sum(axis=1, keepdims=True) + 1e-30)
+            passed = (1 - step) * messages[moving] + step * np.log(passed / passed.sum(axis=1, keepdims=True) + 1e-30)
             changed = np.abs(passed - messages[moving]).max(axis=1) > SETTLED
             messages[moving] = passed
             unsettled = np.zeros(len(graph.owner) and graph.owner[-1] + 1, bool)
@@ -255,7 +263,7 @@ def _normal(scores: np.ndarray) -> np.ndarray:
 
 def fit_field(docs: DataFrame) -> SkipChainField:
     """A field trained on a bounded sample of documents that hold a digit or an at sign."""
-    sample = docs.select("doc_id", "text").where(F.col("text").rlike("[0-9@]"))
+    sample = docs.select("doc_id", "text").where(F.col("text").rlike("[0-9@]") & (F.length("text") <= TRAINING_CHARS))
     return SkipChainField(sorted(row["text"] for row in hashed_sample(sample, TRAINING_DOCUMENTS).collect()))
 
 
