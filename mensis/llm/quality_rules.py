@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mensis.llm.samples import lowest_hashes
 from mensis.sources.tables import cut_lineage, table
 
-STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 TREES = 100
@@ -56,6 +57,7 @@ def statistics(text: str | None) -> tuple[int, ...]:
         len(raw) - len(raw.translate(None, SYMBOLS)),
         len(lines) - len(set(lines)),
         repeated_words(words),
+        len(lines),
     )
 
 
@@ -74,13 +76,13 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def shape(rows: np.ndarray) -> np.ndarray:
-    """Statistics as rates, so that documents of any length compare: word length, symbols, repeats.
+    """Statistics as rates, so that documents of any length compare: word length, symbols, repeated lines and words.
 
-    Repeats count in fifths: a little repetition is common and sets no document apart.
+    Repeated words count in fifths: a little repetition is common and sets no document apart.
     """
-    words, chars, symbols, dup_lines, repeats = rows.astype(float).T
+    words, chars, symbols, dup_lines, repeats, lines = rows.astype(float).T
     some = np.maximum(words, 1)
-    return np.stack([chars / some, symbols / some, np.round(5 * dup_lines / some), np.round(5 * repeats / some)], axis=1)
+    return np.stack([chars / some, symbols / some, dup_lines / np.maximum(lines, 1), np.round(5 * repeats / some)], axis=1)
 
 
 class IsolationForest:
@@ -173,7 +175,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     stats = cut_lineage(text_statistics(docs)).withColumn("base_failed", failed)
     passing = stats.where("not base_failed")
-    sample = passing.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TREES * TREE_ROWS).select(*STATISTICS).collect()
+    sample = lowest_hashes(passing, TREES * TREE_ROWS).select(*STATISTICS).collect()
     if not sample:
         return stats.withColumns({"anomaly": F.lit(0.0), "kept": ~F.col("base_failed")})
     scored = with_anomaly(stats, IsolationForest(shape(np.array(sample))))

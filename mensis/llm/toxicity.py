@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mensis.llm.document_ids import document_number
+from mensis.llm.samples import lowest_hashes
 from mensis.sources.tables import cut_lineage, table
 
 # Labelled documents used for fitting, those with the lowest hashes.
@@ -159,12 +160,11 @@ def held_out(doc_id: Column) -> Column:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model from a bounded sample of labelled documents outside the held-out fifth."""
-    chosen = (
+    labelled = (
         labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
         .select("doc_id", "toxic")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic")
-        .limit(TRAINING_DOCUMENTS)
     )
+    chosen = lowest_hashes(labelled, TRAINING_DOCUMENTS, "toxic")
     return ToxicityModel(docs.select("doc_id", "text").join(chosen, "doc_id"))
 
 

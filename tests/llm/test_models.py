@@ -143,10 +143,21 @@ def test_language_network_gradients_and_accuracy(tables, odd_docs, no_docs):
 
 def test_quality_statistics_and_verdicts(tables, odd_docs, no_docs):
     docs, labels = tables
-    assert quality_rules.statistics("a b c\na b c\n\n# é") == (8, 8, 1, 1, 6)
+    assert quality_rules.statistics("a b c\na b c\n\n# é") == (8, 8, 1, 1, 6, 3)
     judged = quality_rules.judge_quality(docs, labels).join(labels, "doc_id").where("not base_failed").collect()
     for quality, least in ((1, 0.95), (0, 0.8)):
         rows = [row for row in judged if row["quality"] == quality]
         assert sum(row["kept"] == bool(quality) for row in rows) >= least * len(rows)
     assert quality_rules.judge_quality(odd_docs, labels.where("doc_id < 0")).count() == odd_docs.count()
     assert quality_rules.judge_quality(no_docs, labels).count() == 0
+
+
+def test_a_text_of_equal_long_lines_is_unusual():
+    random = np.random.default_rng(5)
+    words = [f"w{i}" for i in range(3000)]
+    texts = ["\n".join(" ".join(random.choice(words, 14)) for _ in range(30)) for _ in range(300)]
+    forest = quality_rules.IsolationForest(quality_rules.shape(np.array([quality_rules.statistics(t) for t in texts])))
+    line = " ".join(words[:14])
+    repeated = texts[0] + ("\n" + line) * 10
+    first, second = forest.anomaly(quality_rules.shape(np.array([quality_rules.statistics(t) for t in (texts[1], repeated)])))
+    assert second > first + 0.05
