@@ -118,6 +118,39 @@ def _located(text: Column, pattern: str, group: int = 0, among: Column | None =
     return F.filter(spans, lambda s: s["value"].isNotNull())
 
 
+def _apart(tokens: Column, known: Column) -> Column:
+    """The tokens, which do not overlap each other, that touch no known span."""
+    state = f"struct<at:int,spans:{SPANS}>"
+
+    def marked(spans: Column, is_token: bool) -> Column:
+        return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), s["value"].alias("value"), F.lit(is_token).alias("token")))
+
+    def reach(group: Column) -> Column:
+        return F.aggregate(group, F.lit(0), lambda stop, s: F.when(s["token"], stop).otherwise(F.greatest(stop, s["stop"])))
+
+    def free(group: Column, at: Column) -> Column:
+        def step(done: Column, s: Column) -> Column:
+            alone = s["token"] & (s["start"] >= done["at"]) & (F.coalesce(s["next"], s["stop"]) >= s["stop"])
+            span = F.array(F.struct(s["start"].alias("start"), s["stop"].alias("stop"), s["value"].alias("value")))
+            return F.struct(
+                F.when(s["token"], done["at"]).otherwise(F.greatest(done["at"], s["stop"])).alias("at"),
+                F.when(alone, F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"),
+            ).cast(state)
+
+        start = F.struct(at.alias("at"), F.array().cast(SPANS).alias("spans")).cast(state)
+        return F.aggregate(group, start, step, lambda done: done["spans"])
+
+    # A known span that starts inside a token is the next one in order.
+    ordered = _bound(
+        F.array_sort(F.concat(marked(tokens, True), marked(known, False))),
+        lambda spans: F.transform(spans, lambda s, i: F.struct(
+            s["start"].alias("start"), s["stop"].alias("stop"), s["value"].alias("value"), s["token"].alias("token"),
+            F.get(spans, i + 1)["start"].alias("next"),
+        )),
+    )
+    return F.flatten(_in_groups(ordered, reach, F.greatest, free))
+
+
 def _where(condition: Column, spans: Column) -> Column:
     return F.when(condition, spans).otherwise(F.array().cast(SPANS))
 
@@ -247,12 +280,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     def random(token: Column) -> Column:
         return _mean_ratio(token, ratios) >= F.get(limits, F.least(F.length(token), F.lit(LONG_CHARS)))
 
-    def free(token: Column) -> Column:
-        return ~F.exists(F.concat(*KINDS[:3]), lambda s: (s["start"] < token["stop"]) & (token["start"] < s["stop"]))
-
     text = F.coalesce("text", F.lit(""))
     found = known.withColumn("random", F.filter(_tokens(text), random)).withColumn(
-        "random", _where(F.size("random") > 0, F.filter(_located(text, TOKEN, among=F.col("random")), free))
+        "random", _where(F.size("random") > 0, _apart(_located(text, TOKEN, among=F.col("random")), F.concat(*KINDS[:3])))
     )
 
     def labelled(kind: str) -> Column:
@@ -270,14 +300,18 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     """
     state = "struct<at:int,text:string>"
 
-    def step(done: Column, span: Column) -> Column:
-        between = F.substring("text", done["at"] + 1, span["start"] - done["at"])
-        added = F.when(span["start"] >= done["at"], F.concat(done["text"], between, F.lit(MASK))).otherwise(done["text"])
-        return F.struct(F.greatest(done["at"], span["stop"]).alias("at"), added.alias("text")).cast(state)
-
     def masked(group: Column, at: Column) -> Column:
-        start = F.struct(at.alias("at"), F.lit("").alias("text")).cast(state)
-        return F.aggregate(group, start, step, lambda done: done["text"])
+        def of_portion(portion: Column) -> Column:
+            def step(done: Column, span: Column) -> Column:
+                between = F.substring(portion, done["at"] - at + 1, span["start"] - done["at"])
+                added = F.when(span["start"] >= done["at"], F.concat(done["text"], between, F.lit(MASK))).otherwise(done["text"])
+                return F.struct(F.greatest(done["at"], span["stop"]).alias("at"), added.alias("text")).cast(state)
+
+            start = F.struct(at.alias("at"), F.lit("").alias("text")).cast(state)
+            return F.aggregate(group, start, step, lambda done: done["text"])
+
+        # Spark finds a position by counting from the start, so a group looks only at its own portion of the text.
+        return _bound(F.substring("text", at + 1, furthest(group) - at), of_portion)
 
     def furthest(group: Column) -> Column:
         return F.aggregate(group, F.lit(0), lambda stop, span: F.greatest(stop, span["stop"]))
