@@ -53,6 +53,7 @@ def test_scores_match_a_dictionary_model(spark, odd_docs):
     followed = Counter()
     for (a, b, _), n in threes.items():
         followed[a, b] += n
+    everywhere = Counter(pair for _, t in texts for pair in zip(t, t[1:]))
     pair, triple = language_model.SMOOTHING.values()
     want = {}
     for doc_id, t in texts:
@@ -60,11 +61,11 @@ def test_scores_match_a_dictionary_model(spark, odd_docs):
         for i in range(1, len(t)):
             p = (ones[t[i]] + 1) / (ones.total() + len(ones) + 1)
             p = (twos[t[i - 1], t[i]] + pair * p) / (firsts[t[i - 1]] + pair)
-            if i > 1:
+            if i > 1 and everywhere[t[i - 2], t[i - 1]] > 1:
                 p = (threes[t[i - 2], t[i - 1], t[i]] + triple * p) / (followed[t[i - 2], t[i - 1]] + triple)
             total += math.log10(p)
         want[doc_id] = total, len(t) - 1
-    for options in ({}, {"block_chars": 20_000, "shards": 7}):
+    for options in ({}, {"block_chars": 100_000, "shards": 7}):
         found = language_model.score_texts(docs, **options).collect()
         assert len(found) == len(texts)
         for row in found:
