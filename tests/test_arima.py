@@ -26,13 +26,13 @@ def test_planted_autoregression_is_found_also_with_missing_months():
         assert (orders[:, 1] == 0).all()
 
 
-def test_constant_series_is_exact_and_a_trend_is_followed():
+def test_constant_series_is_exact_and_a_random_walk_stays_where_it_is():
     months, three = np.array([90, 95]), np.array([3, 6])
     found, orders = arima.arima_predictions(np.full(100, 65.3), np.array([80, 80]), months, three)
     assert (found == 65.3).all() and (orders == 0).all()
-    walk = np.cumsum(np.random.default_rng(2).normal(size=300)) + 50
+    walk = np.cumsum(np.random.default_rng(0).normal(size=300)) + 50
     found, orders = arima.arima_predictions(walk, np.array([250]), np.array([280]), np.array([3]))
-    assert orders[0, 1] == 1 and abs(found[0] - walk[280]) < 2
+    assert orders.tolist() == [[0, 1, 0]] and np.isclose(found[0], walk[280])
 
 
 def test_likelihood_equals_that_of_the_joint_distribution():
