@@ -333,6 +333,18 @@ def fit_latest(rows: DataFrame, keys: tuple[str, ...] = (KEY,)) -> DataFrame:
     return fit_ridge(rows, [*keys, "horizon"], MODEL_FEATURES, "y", RIDGE_ALPHA)
 
 
+def origin_rows(fp: DataFrame, keys: tuple[str, ...] = (KEY,)) -> DataFrame:
+    """The newest month of each series that has every model feature, once per ``horizon``."""
+    feature_ok = F.lit(True)
+    for f in MODEL_FEATURES:
+        feature_ok = feature_ok & F.col(f).isNotNull()
+    origins = fp.where(feature_ok)
+    latest = origins.groupBy(*keys).agg(F.max("month").alias("month"))
+    return origins.join(latest, [*keys, "month"]).withColumn(
+        "horizon", F.explode(F.array(*[F.lit(h) for h in HORIZONS]))
+    )
+
+
 def latest_forecast_of(
     fp: DataFrame, rows: DataFrame, coefs: DataFrame | None = None, keys: tuple[str, ...] = (KEY,)
 ) -> DataFrame:
@@ -341,15 +353,7 @@ def latest_forecast_of(
     ``coefs`` are those of ``fit_latest`` where they are at hand.
     """
     coefs = fit_latest(rows, keys) if coefs is None else coefs
-    feature_ok = F.lit(True)
-    for f in MODEL_FEATURES:
-        feature_ok = feature_ok & F.col(f).isNotNull()
-    origins = fp.where(feature_ok)
-    latest = origins.groupBy(*keys).agg(F.max("month").alias("month"))
-    origin_rows = origins.join(latest, [*keys, "month"]).withColumn(
-        "horizon", F.explode(F.array(*[F.lit(h) for h in HORIZONS]))
-    )
-    scored = score_ridge(origin_rows, coefs, [*keys, "horizon"], MODEL_FEATURES)
+    scored = score_ridge(origin_rows(fp, keys), coefs, [*keys, "horizon"], MODEL_FEATURES)
     return scored.select(
         *keys, F.col("horizon").cast("int"), F.col("month").alias("origin"),
         F.add_months("month", F.col("horizon")).alias("target_month"),
