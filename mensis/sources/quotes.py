@@ -50,8 +50,12 @@ def clean_quotes(raw: DataFrame, days: tuple[str, str] | None = None, also: tupl
     """
     day = read_date("obs_date", OBS_DATE_FORMATS)
     wanted = day.isNotNull() if days is None else day.between(*(F.to_date(F.lit(d)) for d in days))
-    q = with_readings(distinct_quotes(raw.where(wanted), also))
-    return q.select(
+    return typed_quotes(distinct_quotes(raw.where(wanted), also), also)
+
+
+def typed_quotes(raw: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """The columns of cleaned quotes, for every row given."""
+    return with_readings(raw).select(
         "quote_id",
         "area_id",
         "market",

@@ -5,7 +5,8 @@ Both jobs read a landed folder as a file stream and hand each micro-batch to
 batch id in overwrite mode. A replay after a restart rewrites the same files
 instead of adding to them, and the streaming checkpoint records which
 batches are done. Published tables are derived from the stored rows, where
-re-deliveries are dropped, so neither the number of files nor their order
+re-deliveries are dropped; monthly prices are derived anew only for months
+with new quotes. Neither the number of files nor their order
 changes a result.
 """
 
@@ -20,7 +21,7 @@ from mensis.functions.columns import month_start, pct_change
 from mensis.operators.panel import KEY
 from mensis.sources.monthly import FX_DATE_FORMATS
 from mensis.functions.columns import plain_decimal, read_date, settled, strip
-from mensis.sources.quotes import RAW_QUOTE_COLUMNS, clean_quotes
+from mensis.sources.quotes import RAW_QUOTE_COLUMNS, typed_quotes
 from mensis.sources.tables import new_work_dir
 
 FX_JUMP = 10.0
@@ -34,7 +35,8 @@ def feed_stream(spark: SparkSession, path: str) -> DataFrame:
     """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
-    if os.path.isfile(path):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(place).isFile():
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
 
@@ -51,38 +53,52 @@ def run_available(query_builder, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+STREAMED_QUOTES = (
+    "quote_id bigint, area_id bigint, market string, commodity string, obs_date date, price double, "
+    "source string, received_at timestamp, month date"
+)
+PUBLISHED_MONTHS = "area_id bigint, commodity string, price double, n_quotes bigint, n_priced bigint, month date"
+
+
+def publish_months(quotes: DataFrame, state_dir: str) -> None:
+    """Write the monthly means and the late quotes of whole months, replacing those months only."""
+    quotes = quotes.dropDuplicates(["quote_id"])
+    late = quotes.where(is_late())
+    on_time = quotes.where(~is_late()).groupBy(KEY, "commodity", "month").agg(
+        F.avg("price").alias("price"), F.count(F.lit(1)).alias("n_quotes"), F.count("price").alias("n_priced")
+    )
+    for name, rows in (("late", late), ("monthly", on_time)):
+        rows.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "month"
+        ).parquet(os.path.join(state_dir, name))
+
+
 def monthly_price_stream(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
     """Keep monthly mean prices from on-time quotes; late quotes go to a side table.
 
+    Quotes are stored by batch and observation month. A batch publishes only
+    the months that it has quotes for, from all quotes stored for them, so a
+    small delivery costs a few months whatever the length of the history.
+    Copies repeat the whole row and so share a month, where they are dropped.
+    A replayed batch overwrites its own quotes and publishes its months again.
+
     Returns the published monthly table (one row per area, commodity and
     month), written under ``state_dir/monthly``.
     """
     rows_dir = os.path.join(state_dir, "rows")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        clean_quotes(batch).write.mode("overwrite").parquet(os.path.join(rows_dir, f"batch={batch_id}"))
+        session, own = batch.sparkSession, os.path.join(rows_dir, f"batch={batch_id}")
+        typed = typed_quotes(batch).where("obs_date is not null").withColumn("month", month_start("obs_date"))
+        typed.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(own)
+        # One value per calendar month, used to read no other month's files.
+        changed = [r["month"] for r in session.read.schema(STREAMED_QUOTES).parquet(own).select("month").distinct().collect()]
+        stored = session.read.schema(STREAMED_QUOTES).parquet(rows_dir).drop("batch")
+        publish_months(stored.where(F.col("month").isin(changed)), state_dir)
 
     quotes = feed_stream(spark, source).select(*RAW_QUOTE_COLUMNS)
     run_available(quotes.writeStream.foreachBatch(handle), os.path.join(state_dir, "checkpoint"))
-    schema = (
-        "quote_id bigint, area_id bigint, market string, commodity string, obs_date date, price double, "
-        "source string, received_at timestamp"
-    )
-    stored = spark.read.schema(schema).parquet(rows_dir).drop("batch").dropDuplicates(["quote_id"])
-    stored.where(is_late()).write.mode("overwrite").parquet(os.path.join(state_dir, "late"))
-    monthly = (
-        stored.where(~is_late())
-        .groupBy(KEY, "commodity", month_start("obs_date").alias("month"))
-        .agg(F.sum("price").alias("_sum"), F.count(F.lit(1)).alias("n_quotes"), F.count("price").alias("n_priced"))
-    )
-    published = monthly.select(
-        KEY, "commodity", "month",
-        F.when(F.col("n_priced") > 0, F.col("_sum") / F.col("n_priced")).alias("price"),
-        "n_quotes", "n_priced",
-    )
-    out = os.path.join(state_dir, "monthly")
-    published.write.mode("overwrite").partitionBy("month").parquet(out)
-    return spark.read.schema("area_id bigint, commodity string, price double, n_quotes bigint, n_priced bigint, month date").parquet(out).select(
+    return spark.read.schema(PUBLISHED_MONTHS).parquet(os.path.join(state_dir, "monthly")).select(
         KEY, "commodity", "month", "price", "n_quotes", "n_priced"
     )
 

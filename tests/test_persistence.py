@@ -1,14 +1,16 @@
 """Round trips, reruns and restarts of the jobs that write tables."""
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from mensis.functions.columns import read_date
 from mensis.operators.panel import build_aligned_panel, load_panel_inputs
-from mensis.sources.quotes import clean_quotes
+from mensis.sources.quotes import OBS_DATE_FORMATS, clean_quotes
 from mensis.sources.store import (
     incremental_quote_ingest,
     inputs_known_before,
@@ -130,6 +132,29 @@ def test_price_stream_does_not_depend_on_files_or_their_order(spark):
     assert results[0][1] == clean_quotes(raw).where(is_late()).count()
 
 
+def test_a_small_delivery_rewrites_only_its_months(spark):
+    raw = table(spark, data_dir("sf0.001"), "price_quotes")
+    feed, state = os.path.join(fresh_dir(), "feed"), fresh_dir()
+    # The delivery: some quotes of one month, and copies of quotes that the first delivery held.
+    picked = F.col("quote_id") % 3 == 0
+    is_may = F.date_trunc("month", read_date("obs_date", OBS_DATE_FORMATS)) == F.lit("2019-05-01").cast("timestamp")
+    part = F.coalesce(is_may, F.lit(False))
+    raw.where(~(part & picked)).write.parquet(feed)
+    monthly_price_stream(spark, feed, state)
+
+    def files():
+        found = glob.glob(os.path.join(state, "monthly", "month=*", "*.parquet"))
+        return {os.path.basename(os.path.dirname(f)): os.path.basename(f) for f in found}
+
+    before = files()
+    raw.where(part).write.mode("append").parquet(feed)
+    final = monthly_price_stream(spark, feed, state)
+    after = files()
+    assert len(before) > 100 and {m for m in after if after[m] != before.get(m)} == {"month=2019-05-01"}
+    want = monthly_price_table(clean_quotes(raw).where(~is_late()))
+    assert as_set(final.drop("price")) == as_set(want.select(final.columns).drop("price"))
+
+
 def test_damaged_source_is_reported_and_the_others_count(spark):
     folder = fresh_dir()
     for name in os.listdir(data_dir("sf0.001")):
