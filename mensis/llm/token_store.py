@@ -11,13 +11,16 @@ part, without passing the rows through one task.
 
 from __future__ import annotations
 
+import json
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -55,17 +58,26 @@ def plain_words(text: str | None) -> list[bytes]:
     return (raw if special_or_marks else raw.lower()).split()
 
 
+def is_plain(word: bytes) -> bool:
+    """Printable ASCII without the start of a special token: normalising only lower-cases such a word."""
+    return word.isascii() and word.decode().isprintable() and b"<|" not in word
+
+
 class WordEncoder:
     """Encodes texts word by word with a tokenizer that lower-cases and drops white space.
 
     Such a tokenizer never joins characters across a space, so every distinct
-    word is encoded once and looked up afterwards.
+    word is encoded once and looked up afterwards. Plain words are split by the
+    tokenizer's own pattern and go straight to its merges, which takes a
+    fraction of the time of a call with normalising and offsets.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.merge = self.tokenizer.model.tokenize
+        self.parts = regex.compile(json.loads(definition)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.words: dict[bytes, bytes] = {}
         self.held = 0
 
@@ -77,6 +89,10 @@ class WordEncoder:
             split = list(map(plain_words, some))
             new = list(set().union(*split).difference(self.words))
             self.held += remembered_bytes(new)
+            for word in filter(is_plain, new):
+                ids = [token.id for part in self.parts(word.decode().lower()) for token in self.merge(part)]
+                self.words[word] = struct.pack(f"<{len(ids)}i", *ids)
+            new = [word for word in new if word not in self.words]
             for i in range(0, len(new), ENCODED_WORDS):
                 words = new[i:i + ENCODED_WORDS]
                 encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)

@@ -53,6 +53,8 @@ def test_words_keep_the_ids_of_the_whole_text():
     draw = random.Random(2)
     parts = ["H", "E", "s", "\u0331", "\u0301", "\u03a3", "\u0130", "\x0b", "\x1c", "\x85", "\u3000", " ", "\n", "'", "<|ENDOFTEXT|>", "<|endoftext|>"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(10))) for _ in range(5000)]
+    ascii_parts = [*map(chr, range(128)), "'s", "'LL", "the", "ing", "2024", "<|endoftext|>"]
+    texts += ["".join(draw.choices(ascii_parts, k=draw.randrange(30))) for _ in range(5000)]
     library = Tokenizer.from_file(WORDS)
     wanted = [library.encode(text, add_special_tokens=False).ids for text in texts]
     assert [np.frombuffer(ids, "<i4").tolist() for ids in encoder.encode_all(texts)] == wanted
