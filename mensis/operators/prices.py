@@ -15,7 +15,6 @@ from mensis.sources.tables import cut_lineage, new_work_dir
 SERIES = [KEY, "commodity"]
 # Rank error of the approximate percentiles: 1/accuracy of the group size.
 QUANTILE_ACCURACY = 1_000
-# Relative standard deviation of the distinct-market sketch.
 # Base-2 logarithm of the sketch size: about 0.8% standard error.
 DISTINCT_LOG_SIZE = 14
 # How many times too high or too low a price must be to look like a slipped decimal point.
