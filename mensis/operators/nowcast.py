@@ -64,7 +64,8 @@ def early_estimates_of(
     prices = food_price_inflation(quotes).where(F.col("month").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
     rows = cut_lineage(prices.join(newest, [KEY, "month"], "left"))
     complete = rows.where(F.col("last_official").isNotNull())
-    earlier = complete.join(official, [KEY, "month"]).where(F.col("cutoff") > F.add_months("month", 1)).select(
+    # Every month comes with all later cut-offs, far more rows than Spark expects, so they must not be broadcast.
+    earlier = complete.join(official.hint("merge"), [KEY, "month"]).where(F.col("cutoff") > F.add_months("month", 1)).select(
         KEY, F.add_months("cutoff", -1).alias("month"), *SIGNALS, "food_cpi_yoy"
     )
     coefs = fit_ridge(earlier, [KEY, "month"], SIGNALS, "food_cpi_yoy", RIDGE_ALPHA).where(F.col("n_train") >= MIN_MONTHS)
