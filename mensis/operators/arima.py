@@ -75,24 +75,33 @@ def run_filters(
     ``means`` are taken off models that are not differenced. The first value
     counts for none, so that differenced and other models compare.
     """
-    move, noise, seen, variance = filters(free, orders)
-    state = np.zeros((len(free), STATES))
+    move, noise, _, variance = filters(free, orders)
+    # The models come last, so that each step works on long rows instead of many small matrices.
+    noise, variance = (np.ascontiguousarray(part.transpose(1, 2, 0)) for part in (noise, variance))
+    d, first, second = (np.ascontiguousarray(part) for part in (move[:, 0, 0], move[:, 1, 1], move[:, 2, 1]))
+
+    def moved(x: np.ndarray) -> np.ndarray:
+        """The transitions applied to the first axis."""
+        return np.stack([d * (x[0] + x[1]), first * x[1] + x[2], second * x[1] + x[3], np.zeros_like(x[3])])
+
+    state = np.zeros((STATES, len(free)))
     squares, logs, n = np.zeros(len(free)), np.zeros(len(free)), np.zeros(len(free))
     known, states = np.flatnonzero(~np.isnan(series)), np.empty((len(series), len(free), STATES))
     for month, value in enumerate(series):
         if not np.isnan(value):
-            gain = np.einsum("kij,kj->ki", variance, seen)
-            spread = np.einsum("ki,ki->k", gain, seen)
-            error = value - means - np.einsum("ki,ki->k", state, seen)
-            counted = (month < ends) & (month > known[0])
-            squares += np.where(counted, error**2 / spread, 0)
-            logs += np.where(counted, np.log(spread), 0)
-            n += counted
-            state = state + gain * (error / spread)[:, None]
-            variance = variance - gain[:, :, None] * gain[:, None, :] / spread[:, None, None]
-        states[month] = state
-        state = np.einsum("kij,kj->ki", move, state)
-        variance = move @ variance @ move.transpose(0, 2, 1) + noise
+            gain = d * variance[:, 0] + variance[:, 1]
+            spread = d * gain[0] + gain[1]
+            error = value - means - d * state[0] - state[1]
+            if month > known[0]:
+                counted = month < ends
+                squares += np.where(counted, error**2 / spread, 0)
+                logs += np.where(counted, np.log(spread), 0)
+                n += counted
+            state = state + gain * (error / spread)
+            variance = variance - gain[:, None] * (gain / spread)
+        states[month] = state.T
+        state = moved(state)
+        variance = moved(moved(variance).swapaxes(0, 1)) + noise
     weights = orders[:, 0] + orders[:, 2] + 2 - orders[:, 1]
     rows = np.maximum(n, 1)
     penalty = 2 * weights * rows / np.maximum(rows - weights - 1, 0.5)
@@ -107,11 +116,18 @@ def fit_orders(series: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
     moves = np.concatenate([np.zeros((1, 4)), np.eye(4), -np.eye(4)])
     free, step = np.full((len(orders), 4), 0.1), np.full(len(orders), 0.8)
     every = np.arange(len(orders))
-    wide = [np.repeat(x, len(moves), axis=0) for x in (orders, np.where(orders[:, 1] == 0, means, 0.0), cuts)]
+    # A move of a weight that the order does not use changes nothing.
+    p, _, q = orders.T
+    used = np.stack([p > 0, p > 1, q > 0, q > 1], axis=1)
+    model, move = np.nonzero(np.concatenate([np.ones((len(orders), 1), bool), used, used], axis=1))
+    wide = [x[model] for x in (orders, np.where(orders[:, 1] == 0, means, 0.0), cuts)]
+    # No weight is needed from months after the last end.
+    past = series[:ends.max()]
+    scores = np.full((len(orders), len(moves)), np.inf)
     for _ in range(SEARCH_STEPS):
         tried = np.clip(free[:, None] + step[:, None, None] * moves, -4, 4)
-        scores, _, _ = run_filters(tried.reshape(-1, 4), wide[0], series, wide[1], wide[2])
-        best = scores.reshape(-1, len(moves)).argmin(axis=1)
+        scores[model, move], _, _ = run_filters(tried[model, move], wide[0], past, wide[1], wide[2])
+        best = scores.argmin(axis=1)
         free, step = tried[every, best], np.where(best == 0, step / 2, step)
     scores, _, _ = run_filters(free, orders, series, np.where(orders[:, 1] == 0, means, 0.0), cuts)
     chosen = scores.reshape(-1, k).argmin(axis=1) + k * np.arange(len(ends))
@@ -163,8 +179,9 @@ def arima_backtest_of(fp: DataFrame) -> DataFrame:
                     "actual": rows["y"], "prediction": found, **dict(zip("pdq", orders.T)),
                 })
 
-    # One area a batch row: repartitioning spreads the fits over the cluster.
-    return series.join(tests, KEY).repartition(KEY).mapInPandas(forecast, PREDICTION_SCHEMA)
+    # Series are small but slow to fit. Dealt by area, Spark would merge them into a few tasks.
+    tasks = int(fp.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return series.join(tests, KEY).repartition(tasks).mapInPandas(forecast, PREDICTION_SCHEMA)
 
 
 def arima_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -67,3 +67,9 @@ def test_backtest_covers_every_test_row_and_ignores_later_values(spark):
     changed[151:] += 40
     ask = np.array([140]), np.array([150]), np.array([3])
     assert arima.arima_predictions(series, *ask)[0] == arima.arima_predictions(changed, *ask)[0]
+
+
+def test_areas_are_fitted_in_several_tasks(spark):
+    """Series take little room, so Spark would merge them into one partition."""
+    fp = cut_lineage(feature_panel(spark, data_dir("sf0.01")))
+    assert arima.arima_backtest_of(fp).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
