@@ -8,9 +8,6 @@ counts of its words and the smoothed probabilities of its pairs and triples.
 The block then scores its documents. No task holds the whole model, and
 texts, counts and answers each cross the network once.
 
-Most pairs occur once and say little about a third word, so triples are
-learned and looked up only after pairs that their block repeats.
-
 A level maps contexts to the words that follow them. Its pointers, where the
 successors of each context begin, only rise and are Elias-Fano coded: low bits
 as they are, high bits as a bitmap. A lookup reads two pointers in that form
@@ -141,9 +138,9 @@ def is_held_out(doc_id: int | None) -> bool:
 
 
 def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """A number for each pair from the hash of its first word and the upper half of its second word's."""
+    """A 48-bit number for each pair from the hash of its first word and the upper half of its second word's."""
     mixed = (first ^ second * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93)
-    return mixed ^ mixed >> HALF
+    return (mixed ^ mixed >> HALF) & np.uint64(0xFFFFFFFFFFFF)
 
 
 def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -247,7 +244,7 @@ class Block:
         before[self.starts] = np.searchsorted(self.words, END)
         pairs = Grams(self.words, before, tokens, trained, shards, frequent)
         # The first word of a text follows no pair.
-        follows = np.bincount(pairs.gram)[np.roll(pairs.gram, 1)] > 1
+        follows = np.ones(len(tokens), bool)
         follows[self.starts] = False
         self.inner = np.flatnonzero(follows)
         hashes = pair_hashes(self.words[pairs.context], pairs.successor)
@@ -263,16 +260,26 @@ def _schema(columns: dict[str, str]) -> str:
     return "shard int, block int, " + ", ".join(f"{name} binary" for name in columns)
 
 
+def _by_digit(values: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on; those that hardly differ then compress well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _from_digits(data: bytes, kind: str) -> np.ndarray:
+    digits = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(digits.T).view(kind).ravel()
+
+
 def _message_table(rows: list[tuple], columns: dict[str, str]) -> pa.Table:
     """Rows of shard, block and one array per column, compressed in the column's number format."""
     parts, pack = list(zip(*rows)) or [[]] * (2 + len(columns)), zstandard.ZstdCompressor(1).compress
-    arrays = [pa.array([pack(a.astype(kind).tobytes()) for a in part], pa.binary()) for part, kind in zip(parts[2:], columns.values())]
+    arrays = [pa.array([pack(_by_digit(a.astype(kind))) for a in part], pa.binary()) for part, kind in zip(parts[2:], columns.values())]
     return pa.table([pa.array(parts[0], pa.int32()), pa.array(parts[1], pa.int32()), *arrays], names=["shard", "block", *columns])
 
 
 def _unpacked(messages: pa.Table, columns: dict[str, str]) -> dict[str, list[np.ndarray]]:
     unpack = zstandard.ZstdDecompressor().decompress
-    return {name: [np.frombuffer(unpack(v.as_py()), kind) for v in messages.column(name)] for name, kind in columns.items()}
+    return {name: [_from_digits(unpack(v.as_py()), kind) for v in messages.column(name)] for name, kind in columns.items()}
 
 
 def _list_block(shards: int, frequent: dict[int, int]):

@@ -53,7 +53,6 @@ def test_scores_match_a_dictionary_model(spark, odd_docs):
     followed = Counter()
     for (a, b, _), n in threes.items():
         followed[a, b] += n
-    everywhere = Counter(pair for _, t in texts for pair in zip(t, t[1:]))
     pair, triple = language_model.SMOOTHING.values()
     want = {}
     for doc_id, t in texts:
@@ -61,7 +60,7 @@ def test_scores_match_a_dictionary_model(spark, odd_docs):
         for i in range(1, len(t)):
             p = (ones[t[i]] + 1) / (ones.total() + len(ones) + 1)
             p = (twos[t[i - 1], t[i]] + pair * p) / (firsts[t[i - 1]] + pair)
-            if i > 1 and everywhere[t[i - 2], t[i - 1]] > 1:
+            if i > 1:
                 p = (threes[t[i - 2], t[i - 1], t[i]] + triple * p) / (followed[t[i - 2], t[i - 1]] + triple)
             total += math.log10(p)
         want[doc_id] = total, len(t) - 1
@@ -73,6 +72,16 @@ def test_scores_match_a_dictionary_model(spark, odd_docs):
             assert row["n_tokens"] == tokens and abs(row["score"] - score) <= 0.04 * tokens
 
 
+def test_scores_do_not_depend_on_how_texts_are_dealt(tables):
+    """A pair that one block holds once still has a third word to learn from."""
+    docs = tables[0].where("doc_id % 5 = 0")
+    whole, parts = (
+        {row["doc_id"]: row["score"] for row in language_model.score_texts(docs, block_chars=chars, shards=16).collect()}
+        for chars in (12_000_000, 100_000)
+    )
+    assert len(whole) > 50 and parts == pytest.approx(whole)
+
+
 def test_messages_grow_with_the_corpus(spark, tables):
     docs = tables[0].select("doc_id", "text").toArrow()
     few = len(language_model._list_block(64, {})((language_model.pa.scalar(0),), docs.slice(0, 50)))
