@@ -47,6 +47,7 @@ BOOSTING = {"maxIter": 200, "maxDepth": 4, "stepSize": 0.025, "minInstancesPerNo
 # 10 rounds.
 BOOSTING_CHECKPOINT_ROUNDS = 50
 CLASSIFIER = {"maxIter": 200, "maxDepth": 3, "stepSize": 0.05, "seed": 42}
+BOOSTING_TASK_ROWS = 50_000
 IMPORTANCE_TREES = 300
 HIGH_RISK = 25.0
 MIN_POSITIVES = 3
@@ -150,9 +151,21 @@ def assemble(df: DataFrame, features: list[str] = MODEL_FEATURES) -> DataFrame:
     return VectorAssembler(inputCols=features, outputCol="features").transform(df)
 
 
+def fit_boosting(estimator, train: DataFrame):
+    """Fit boosted trees with one task for each ``BOOSTING_TASK_ROWS`` training rows.
+
+    Every level of every tree is a job of its own. On few rows its time goes
+    into starting tasks, so more of them make the fit slower.
+    """
+    return estimator.fit(train.repartition(train.count() // BOOSTING_TASK_ROWS + 1))
+
+
+def fit_trees(estimator, train: DataFrame):
+    return fit_boosting(estimator, train) if isinstance(estimator, GBTRegressor) else estimator.fit(train)
+
+
 def fit_and_predict(estimator, train: DataFrame, test: DataFrame) -> DataFrame:
-    model = estimator.fit(train)
-    return model.transform(test)
+    return fit_trees(estimator, train).transform(test)
 
 
 # Independent MLlib fits submitted at once. A forest grows all its trees
@@ -295,7 +308,7 @@ def impurity_importance_of(rows: DataFrame, trees: int = IMPORTANCE_TREES) -> Da
 
     def fit(name, est):
         def run():
-            model = est.setLabelCol("y").setFeaturesCol("features").fit(data)
+            model = fit_trees(est.setLabelCol("y").setFeaturesCol("features"), data)
             values = model.featureImportances.toArray().tolist()
             return [(name, f, float(v)) for f, v in zip(MODEL_FEATURES, values)]
 

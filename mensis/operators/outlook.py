@@ -20,6 +20,7 @@ from mensis.operators.models import (
     MAX_CONCURRENT_BOOSTING_FITS,
     MIN_POSITIVES,
     assemble,
+    fit_boosting,
     latest_forecast_of,
     pooled_folds,
     run_parallel,
@@ -40,7 +41,8 @@ WARNING_MONTHS = range(3, 7)
 def surge_probability(train: DataFrame, scored: DataFrame, rounds: int = CLASSIFIER["maxIter"]) -> DataFrame:
     """``scored`` with ``probability``, from a classifier of ``train`` rows by their ``label``."""
     settings = dict(CLASSIFIER, maxIter=rounds)
-    model = GBTClassifier(labelCol="label", checkpointInterval=BOOSTING_CHECKPOINT_ROUNDS, **settings).fit(train)
+    estimator = GBTClassifier(labelCol="label", checkpointInterval=BOOSTING_CHECKPOINT_ROUNDS, **settings)
+    model = fit_boosting(estimator, train)
     return model.transform(scored).withColumn("probability", vector_to_array("probability")[1])
 
 

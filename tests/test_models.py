@@ -130,3 +130,15 @@ def test_top_features_relative(spark):
     imp = spark.createDataFrame([("m", f"f{i:02d}", float(i)) for i in range(20)], "model string, feature string, importance double")
     top = top_features_of(imp).orderBy("rank").toPandas()
     assert len(top) == 14 and top.relative.iloc[0] == 100.0 and top.relative.is_monotonic_decreasing
+
+
+def test_boosting_starts_no_more_tasks_than_its_rows_need(spark):
+    from mensis.operators.models import BOOSTING_TASK_ROWS, fit_boosting
+
+    class Counting:
+        def fit(self, train):
+            return train.count(), train.rdd.getNumPartitions()
+
+    assert fit_boosting(Counting(), spark.range(100, numPartitions=8)) == (100, 1)
+    rows = 2 * BOOSTING_TASK_ROWS + 1
+    assert fit_boosting(Counting(), spark.range(rows, numPartitions=1)) == (rows, 3)
