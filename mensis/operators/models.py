@@ -20,7 +20,7 @@ from mensis.functions.columns import probability_band, risk_class, settled
 from mensis.operators.boosting import fit_predict_proba
 from mensis.operators.features import HORIZONS, MODEL_FEATURES, feature_panel
 from mensis.operators.panel import KEY
-from mensis.operators.ridge import MIN_TRAIN_ROWS, fit_ridge, score_ridge
+from mensis.operators.ridge import MIN_TRAIN_ROWS, backtest_ridge_arrays, features_array, fit_ridge, score_ridge
 from mensis.operators.validation import (
     N_SPLITS,
     TEST_SIZE,
@@ -79,10 +79,8 @@ def ridge_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ridge_backtest_of(rows: DataFrame) -> DataFrame:
-    folds = fold_rows(rows)
-    group = [KEY, "horizon", "fold"]
-    coefs = fit_ridge(folds.where(F.col("role") == "train"), group, MODEL_FEATURES, "y", RIDGE_ALPHA)
-    scored = score_ridge(folds.where(F.col("role") == "test"), coefs, group, MODEL_FEATURES)
+    series = rows.select(KEY, "horizon", "month", "position", "n", "y", features_array(MODEL_FEATURES).alias("x"))
+    scored = backtest_ridge_arrays(series, [KEY, "horizon"], RIDGE_ALPHA, N_SPLITS, TEST_SIZE)
     return with_target_month(scored).select(
         KEY, "horizon", "fold", "month", "target_month", F.col("y").alias("actual"), "prediction"
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,6 +80,32 @@ def fit_ridge_arrays(train: DataFrame, group: list[str], alpha: float = 10.0, mi
     return train.select(*group, "y", "x").groupBy(*group).applyInPandas(fit, coefficient_schema(group, types))
 
 
+def backtest_ridge_arrays(rows: DataFrame, series: list[str], alpha: float, n_splits: int, test_size: int) -> DataFrame:
+    """Walk-forward predictions of one ridge per series and fold, with the folds of ``fold_rows``.
+
+    ``rows`` have ``month``, ``position``, ``n``, the array ``x`` and the label
+    ``y``. A series travels once for all its folds, which are cut in its task.
+    """
+
+    def predict(table: pa.Table) -> pa.Table:
+        x = table["x"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+        y, position = table["y"].to_numpy(), table["position"].to_numpy()
+        kept, parts = table.select([*series, "month", "y"]), []
+        for fold in range(n_splits):
+            start = table["n"][0].as_py() - (n_splits - fold) * test_size
+            train, test = position < start, (position >= start) & (position < start + test_size)
+            if train.any():
+                mu, sd, w, b = solve_ridge(x[train], y[train], alpha)
+                scored = kept.filter(pa.array(test)).append_column("fold", pa.array([fold] * int(test.sum()), pa.int32()))
+                parts.append(scored.append_column("prediction", pa.array(b + ((x[test] - mu) / sd) @ w)))
+        return pa.concat_tables(parts)
+
+    rows = rows.where(F.col("n") > n_splits * test_size).select(*series, "month", F.col("y").cast("double"), "position", "n", "x")
+    types = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
+    schema = ", ".join(f"`{c}` {types[c]}" for c in [*series, "month", "y"]) + ", fold int, prediction double"
+    return rows.groupBy(*series).applyInArrow(predict, schema)
+
+
 def features_array(features: list[str]) -> Column:
     return F.array(*[F.col(f).cast("double") for f in features])
 

@@ -15,8 +15,8 @@ from mensis.functions.columns import pct_change
 from mensis.operators.features import HORIZONS, MODEL_FEATURES, series_window, with_features
 from mensis.operators.models import RIDGE_ALPHA, with_target_month
 from mensis.operators.panel import KEY, build_aligned_panel, in_span, load_panel_inputs
-from mensis.operators.ridge import array_prediction, features_array, fit_ridge_arrays
-from mensis.operators.validation import fold_rows, forecast_metrics
+from mensis.operators.ridge import backtest_ridge_arrays, features_array
+from mensis.operators.validation import N_SPLITS, TEST_SIZE, forecast_metrics
 from mensis.sources.monthly import fx_monthly
 from mensis.sources.tables import cut_lineage, source_table
 
@@ -54,14 +54,12 @@ def backtest_cases(fp: DataFrame, cases: dict[str, list[str]], horizons: tuple[i
         .where(F.forall("x", lambda value: value.isNotNull()))
     )
     series = Window.partitionBy("case", KEY, "horizon")
-    folds = fold_rows(rows.withColumns({
+    rows = rows.withColumns({
         "position": F.row_number().over(series.orderBy("month")) - 1, "n": F.count(F.lit(1)).over(series),
-    }))
-    group = ["case", KEY, "horizon", "fold"]
-    coefs = fit_ridge_arrays(folds.where("role = 'train'"), group, RIDGE_ALPHA)
-    scored = folds.where("role = 'test'").join(coefs.drop("n_train"), group)
+    })
+    scored = backtest_ridge_arrays(rows, ["case", KEY, "horizon"], RIDGE_ALPHA, N_SPLITS, TEST_SIZE)
     return with_target_month(scored).select(
-        *group, "month", "target_month", F.col("y").alias("actual"), array_prediction(F.col("x")).alias("prediction")
+        "case", KEY, "horizon", "fold", "month", "target_month", F.col("y").alias("actual"), "prediction"
     )
 
 

@@ -40,3 +40,9 @@ def test_metrics_are_pooled_over_areas(spark):
     row = source_value.source_value_of(fp, cases, (3,)).first()
     pooled = forecast_metrics(ridge_backtest_of(complete_rows(fp, (3,))), ["horizon"]).first()
     assert row["n"] == pooled["n"] and row["rmse"] == pytest.approx(pooled["rmse"])
+
+
+def test_a_series_travels_once_for_all_its_folds(spark):
+    fp = feature_panel(spark, data_dir("sf0.001")).localCheckpoint()
+    plan = source_value.backtest_cases(fp, {"all": MODEL_FEATURES})._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
