@@ -110,9 +110,10 @@ def with_typical_price(quotes: DataFrame, factor: float = TYPO_FACTOR) -> DataFr
     """Priced quotes with the year's median price of their series, and ``suspect`` where ``factor`` times off.
 
     The median merges counts per distinct price, so a series with very many
-    quotes costs no more than its price list.
+    quotes costs no more than its price list. Both sides of the join need the
+    same columns of the quotes, so copies are looked for only once.
     """
-    priced = quotes.where(F.col("price").isNotNull()).withColumn("year", F.year("obs_date"))
+    priced = quotes.where(F.col("price").isNotNull()).select("quote_id", *SERIES, "obs_date", "price", F.year("obs_date").alias("year"))
     typical = priced.groupBy(*SERIES, "year").agg(F.median("price").alias("typical_price"))
     ratio = F.try_divide("price", "typical_price")
     off = (F.round(ratio, 9) >= factor) | (F.round(ratio * factor, 9) <= 1)
