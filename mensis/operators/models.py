@@ -1,18 +1,19 @@
 """Forecasters and their backtests.
 
 Linear models fit per area (per series) with grouped pandas and score with
-Spark expressions. Tree models fit pooled over all areas with MLlib; their
-folds are cut on calendar months so a month has one role for every area.
+Spark expressions. Tree models fit pooled over all areas; their folds are cut
+on calendar months so a month has one role for every area.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import pandas as pd
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from mensis.operators.boosting import fit_predict_proba
 from mensis.operators.features import HORIZONS, MODEL_FEATURES, feature_panel
 from mensis.operators.panel import KEY
 from mensis.operators.ridge import MIN_TRAIN_ROWS, backtest_ridge_arrays, features_array, fit_ridge, score_ridge
+from mensis.operators.trees import TreeLearner, TreeModels
 from mensis.operators.validation import (
     N_SPLITS,
     TEST_SIZE,
@@ -37,15 +39,9 @@ AR_ALPHA = 1.0
 AR_ORDER = 6
 # Tree settings: forest 200 trees, depth 6, 3 rows per leaf; boosting 200
 # rounds, depth 4, rate 0.05, 3 rows per leaf; classifier 200 rounds, depth 3.
-# MLlib fits later trees to twice the residual, so a step of 0.025 shrinks it by 0.05.
-# Its first tree always has full weight.
-FOREST = {"numTrees": 200, "maxDepth": 6, "minInstancesPerNode": 3, "seed": 42, "featureSubsetStrategy": "all"}
-BOOSTING = {"maxIter": 200, "maxDepth": 4, "stepSize": 0.025, "minInstancesPerNode": 3, "seed": 42}
-# Boosting keeps each round's residuals as a new RDD over the last. A reliable
-# checkpoint every 50 rounds bounds that lineage, so a lost executor replays
-# at most 50 cheap updates, with a fifth of the writes of checkpointing every
-# 10 rounds.
-BOOSTING_CHECKPOINT_ROUNDS = 50
+# Later boosted trees fit twice the residual, so a step of 0.025 shrinks it by 0.05.
+FOREST = {"trees": 200, "depth": 6, "min_rows": 3, "seed": 42}
+BOOSTING = {"trees": 200, "depth": 4, "step": 0.025, "min_rows": 3, "seed": 42}
 CLASSIFIER = {"maxIter": 200, "maxDepth": 3, "stepSize": 0.05, "seed": 42}
 BOOSTING_TASK_ROWS = 50_000
 IMPORTANCE_TREES = 300
@@ -158,24 +154,18 @@ def fit_boosting(estimator, train: DataFrame):
     return estimator.fit(train.repartition(train.count() // BOOSTING_TASK_ROWS + 1))
 
 
-def fit_trees(estimator, train: DataFrame):
-    return fit_boosting(estimator, train) if isinstance(estimator, GBTRegressor) else estimator.fit(train)
+def fit_trees(estimator: TreeLearner, train: DataFrame) -> TreeModels:
+    return estimator.fit(train) if estimator.step is None else fit_boosting(estimator, train)
 
 
-def fit_and_predict(estimator, train: DataFrame, test: DataFrame) -> DataFrame:
-    return fit_trees(estimator, train).transform(test)
-
-
-# Independent MLlib fits submitted at once. A forest grows all its trees
-# together and reserves large split-statistics buffers on the driver, so few
-# run at once; boosting grows one small tree per round, is bound by job
-# scheduling rather than memory or cores, and gains from running many fits.
+# Independent fits submitted at once, each with Spark jobs of its own.
 MAX_CONCURRENT_FITS = 2
-MAX_CONCURRENT_BOOSTING_FITS = 5
+# Folds whose trees grow in the same Spark jobs.
+FOLDS_TOGETHER = 10
 
 
 def run_parallel(tasks: list, workers: int = MAX_CONCURRENT_FITS) -> list:
-    """Run independent MLlib fits a few at a time; each is its own set of Spark jobs."""
+    """Run independent fits a few at a time; each is its own set of Spark jobs."""
     if not tasks:
         return []
     workers = max(1, min(len(tasks), workers))
@@ -183,41 +173,30 @@ def run_parallel(tasks: list, workers: int = MAX_CONCURRENT_FITS) -> list:
         return list(pool.map(lambda t: t(), tasks))
 
 
-def tree_backtest_of(rows: DataFrame, make_estimator, workers: int = MAX_CONCURRENT_FITS) -> DataFrame:
+def tree_backtest_of(rows: DataFrame, make_estimator: Callable[[], TreeLearner], together: int = FOLDS_TOGETHER) -> DataFrame:
+    """Predictions for every test row of the pooled folds; ``together`` folds are fitted at a time."""
     folds = cut_lineage(standardize_pooled(pooled_folds(rows), ["horizon", "fold"]))
-    keys = folds.select("horizon", "fold").distinct().collect()
-    data = assemble(folds).select(KEY, "horizon", "fold", "month", "role", "y", "features")
-
-    def task(h: int, f: int):
-        def run():
-            part = data.where((F.col("horizon") == h) & (F.col("fold") == f))
-            train = part.where(F.col("role") == "train")
-            test = part.where(F.col("role") == "test")
-            est = make_estimator().setLabelCol("y").setFeaturesCol("features")
-            return fit_and_predict(est, train, test).select(KEY, "horizon", "fold", "month", "y", "prediction")
-
-        return run
-
-    preds = run_parallel([task(r["horizon"], r["fold"]) for r in keys], workers)
-    if not preds:
-        empty = data.limit(0).withColumn("prediction", F.lit(None).cast("double"))
-        preds = [empty.select(KEY, "horizon", "fold", "month", "y", "prediction")]
-    out = preds[0]
-    for p in preds[1:]:
-        out = out.unionByName(p)
+    data = assemble(folds.withColumn("fit", F.col("horizon") * N_SPLITS + F.col("fold"))).select(
+        KEY, "horizon", "fold", "month", "role", "y", "features", "fit"
+    )
+    train, test = (data.where(F.col("role") == role) for role in ("train", "test"))
+    fits = sorted(row["fit"] for row in data.select("fit").distinct().collect())
+    out = test.limit(0).withColumn("prediction", F.lit(None).cast("double"))
+    for i in range(0, len(fits), together):
+        chosen = F.col("fit").isin(fits[i:i + together])
+        models = fit_trees(replace(make_estimator(), model="fit"), train.where(chosen))
+        out = out.unionByName(models.transform(test.where(chosen)))
     return with_target_month(out).select(
         KEY, "horizon", "fold", "month", "target_month", F.col("y").alias("actual"), "prediction"
     )
 
 
-def forest_estimator(trees: int = FOREST["numTrees"]) -> RandomForestRegressor:
-    params = dict(FOREST, numTrees=trees)
-    return RandomForestRegressor(**params)
+def forest_estimator(trees: int = FOREST["trees"]) -> TreeLearner:
+    return TreeLearner(**dict(FOREST, trees=trees))
 
 
-def boosting_estimator(rounds: int = BOOSTING["maxIter"]) -> GBTRegressor:
-    params = dict(BOOSTING, maxIter=rounds)
-    return GBTRegressor(lossType="squared", checkpointInterval=BOOSTING_CHECKPOINT_ROUNDS, **params)
+def boosting_estimator(rounds: int = BOOSTING["trees"]) -> TreeLearner:
+    return TreeLearner(**dict(BOOSTING, trees=rounds))
 
 
 def forest_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,7 +206,7 @@ def forest_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def boosted_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Walk-forward backtest of gradient-boosted trees pooled over all areas, 3 and 6 months."""
-    return tree_backtest_of(model_rows(spark, tables_dir), boosting_estimator, MAX_CONCURRENT_BOOSTING_FITS)
+    return tree_backtest_of(model_rows(spark, tables_dir), boosting_estimator)
 
 
 # ---------------------------------------------------------------- comparison
@@ -262,13 +241,13 @@ def write_leaderboard(board: DataFrame, path: str) -> None:
 def pooled_tree_backtests(rows: DataFrame) -> dict[str, DataFrame]:
     """Forest and boosting backtests fitted side by side.
 
-    Forest fits are bound by compute and boosting fits by job scheduling, so
-    running the two sets together keeps the cores busy while boosting waits.
+    Forests have few long jobs and boosting has many short ones, so running
+    both together keeps the cores busy while boosting waits.
     """
     forest, boosting = run_parallel(
         [
             lambda: tree_backtest_of(rows, forest_estimator),
-            lambda: tree_backtest_of(rows, boosting_estimator, MAX_CONCURRENT_BOOSTING_FITS),
+            lambda: tree_backtest_of(rows, boosting_estimator),
         ]
     )
     return {"forest": forest, "boosting": boosting}
@@ -306,8 +285,7 @@ def impurity_importance_of(rows: DataFrame, trees: int = IMPORTANCE_TREES) -> Da
 
     def fit(name, est):
         def run():
-            model = fit_trees(est.setLabelCol("y").setFeaturesCol("features"), data)
-            values = model.featureImportances.toArray().tolist()
+            values = fit_trees(est, data).importances(len(MODEL_FEATURES)).tolist()
             return [(name, f, float(v)) for f, v in zip(MODEL_FEATURES, values)]
 
         return run

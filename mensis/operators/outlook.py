@@ -1,33 +1,29 @@
 """Chance of very high food inflation, learned from all areas together, and how well alerts warn of it.
 
 A classifier over all areas also serves areas that never saw a surge. The
-pooled rows grow with the number of areas, so MLlib fits it on the cluster.
+pooled rows grow with the number of areas, so the whole cluster fits it.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mensis.functions.columns import probability_band, settled
 from mensis.operators.features import HORIZONS, feature_panel, pct_change_columns, seasonal_anomaly
 from mensis.operators.models import (
-    BOOSTING_CHECKPOINT_ROUNDS,
     CLASSIFIER,
     HIGH_RISK,
-    MAX_CONCURRENT_BOOSTING_FITS,
     MIN_POSITIVES,
     assemble,
     fit_boosting,
     latest_forecast_of,
     pooled_folds,
-    run_parallel,
     with_target_month,
 )
 from mensis.operators.monitor import alert_rules
 from mensis.operators.panel import KEY, aligned_monthly_panel
+from mensis.operators.trees import TreeLearner
 from mensis.operators.validation import complete_rows
 from mensis.sources.tables import cut_lineage
 
@@ -38,12 +34,17 @@ FIRST_WARNED_MONTH = "2010-07-01"
 WARNING_MONTHS = range(3, 7)
 
 
-def surge_probability(train: DataFrame, scored: DataFrame, rounds: int = CLASSIFIER["maxIter"]) -> DataFrame:
-    """``scored`` with ``probability``, from a classifier of ``train`` rows by their ``label``."""
-    settings = dict(CLASSIFIER, maxIter=rounds)
-    estimator = GBTClassifier(labelCol="label", checkpointInterval=BOOSTING_CHECKPOINT_ROUNDS, **settings)
-    model = fit_boosting(estimator, train)
-    return model.transform(scored).withColumn("probability", vector_to_array("probability")[1])
+def surge_probability(
+    train: DataFrame, scored: DataFrame, rounds: int = CLASSIFIER["maxIter"], by: str | None = None
+) -> DataFrame:
+    """``scored`` with ``probability``, from a classifier of ``train`` rows by their ``label``.
+
+    Each value of ``by`` has a classifier of its own; all are fitted together.
+    """
+    learner = TreeLearner(
+        rounds, CLASSIFIER["maxDepth"], CLASSIFIER["stepSize"], seed=CLASSIFIER["seed"], surge=True, label="label", model=by
+    )
+    return fit_boosting(learner, train).transform(scored).withColumnRenamed("prediction", "probability")
 
 
 def labelled(rows: DataFrame) -> DataFrame:
@@ -67,14 +68,8 @@ def reserve_release_alerts_of(rows: DataFrame, rounds: int = CLASSIFIER["maxIter
     )
     train, test = (folds.where(F.col("role") == role) for role in ("train", "test"))
 
-    def task(fold: int):
-        in_fold = F.col("fold") == fold
-        return lambda: surge_probability(train.where(in_fold), test.where(in_fold), rounds)
-
-    tasks = [task(fold) for fold in enough_surges(train, "fold")]
-    scored = test.limit(0).withColumn("probability", F.lit(None).cast("double"))
-    for part in run_parallel(tasks, MAX_CONCURRENT_BOOSTING_FITS):
-        scored = scored.unionByName(part.select(scored.columns))
+    learned = F.col("fold").isin(enough_surges(train, "fold"))
+    scored = surge_probability(train.where(learned), test.where(learned), rounds, "fold")
     return with_target_month(scored.where(F.col("probability") > RELEASE_PROBABILITY)).select(
         KEY, "month", "target_month", "probability", "confirmed", (F.col("label") == 1).alias("came_true")
     )
@@ -100,14 +95,8 @@ def latest_risk_probability_of(
     origins = cut_lineage(origins.select(KEY, "horizon", "features"))
     train = cut_lineage(labelled(rows).select("horizon", "features", "label"))
 
-    def task(horizon: int):
-        at = F.col("horizon") == horizon
-        return lambda: surge_probability(train.where(at), origins.where(at), rounds)
-
-    tasks = [task(horizon) for horizon in enough_surges(train, "horizon")]
-    scored = forecasts.limit(0).select(KEY, "horizon", F.lit(None).cast("double").alias("probability"))
-    for part in run_parallel(tasks, len(HORIZONS)):
-        scored = scored.unionByName(part.select(scored.columns))
+    learned = F.col("horizon").isin(enough_surges(train, "horizon"))
+    scored = surge_probability(train.where(learned), origins.where(learned), rounds, "horizon").drop("features")
     return forecasts.join(scored, [KEY, "horizon"], "left").select(
         KEY, "horizon", "origin", "target_month", "forecast", "probability", probability_band("probability").alias("band")
     )
