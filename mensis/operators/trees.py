@@ -5,6 +5,9 @@ For each level of a tree, every partition adds up rows and targets per node
 and bin, and the best cuts follow from these sums. All models of a backtest
 share the same Spark jobs, because a boosted model alone needs hundreds of
 short ones. Rows stay where they are, and only sums travel.
+
+A boosted model whose rows fit into one portion needs no sums from elsewhere.
+It grows in the task that holds this portion, beside those of other models.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ BINS = 32
 # Rows of each model from which the borders of bins are taken.
 BORDER_ROWS = 10_000
 PORTION_ROWS = 1_000_000
+# Rows up to which one task grows a boosted model sooner than all tasks together, with a job for each level.
+ROWS_ALONE = PORTION_ROWS
 # Boosted rounds after which scores are computed anew from all trees, so a lost partition replays no more.
 REPLAYED_ROUNDS = 50
 
@@ -59,14 +64,20 @@ class Trees:
 
     def node(self, columns: np.ndarray, tree: int, level: int) -> np.ndarray:
         """The place within ``level`` that each row reaches; ``columns`` has one row per feature."""
-        rows = columns.shape[1]
-        place, row, cells = np.zeros(rows, int), np.arange(rows), np.ascontiguousarray(columns).ravel()
+        place = np.zeros(columns.shape[1], np.min_scalar_type(2**level))
         for above in range(level):
-            at = slice(2**above - 1, 2 ** (above + 1) - 1)
-            right = cells.take((self.feature[tree, at] * rows).take(place) + row) > self.cut[tree, at].take(place)
-            place = 2 * place + right
+            place = self.below(columns, tree, above, place)
         return place
 
+    def below(self, columns: np.ndarray, tree: int, level: int, place: np.ndarray) -> np.ndarray:
+        """The places one level further down, from those within ``level``."""
+        right = np.zeros(len(place), bool)
+        for node in range(2**level):
+            feature, cut = self.feature[tree, 2**level - 1 + node], self.cut[tree, 2**level - 1 + node]
+            if np.isfinite(cut):
+                right |= (place == node) & (columns[feature] > columns.dtype.type(cut))
+        return 2 * place + right
+
     def score(self, columns: np.ndarray) -> np.ndarray:
         """The sum of all trees' values for each row."""
         depth, total = self.value.shape[1].bit_length() - 1, np.zeros(columns.shape[1])
@@ -98,10 +109,12 @@ class Trees:
 
 def node_sums(bins: np.ndarray, node: np.ndarray, nodes: int, target: np.ndarray, weight: np.ndarray | None) -> np.ndarray:
     """Rows and summed targets per feature, node and bin, counted for two features at a time."""
-    sums, start = np.empty((2, len(bins), nodes, BINS)), node * BINS**2
+    # The smallest type that holds all places: with it, adding up takes a third of the time.
+    small = np.min_scalar_type(nodes * BINS**2 - 1)
+    sums, start = np.empty((2, len(bins), nodes, BINS)), node.astype(small) * small.type(BINS**2)
     for i in range(0, len(bins), 2):
         j = min(i + 1, len(bins) - 1)
-        place = start + (bins[i].astype(np.uint16) * BINS + bins[j])
+        place = (start + (bins[i].astype(small) * small.type(BINS) + bins[j])).astype(np.intp)
         for kind, values in enumerate((weight, target)):
             both = np.bincount(place, values, nodes * BINS**2).reshape(nodes, BINS, BINS)
             sums[kind, i], sums[kind, j] = both.sum(axis=2), both.sum(axis=1)
@@ -131,16 +144,20 @@ class TreeLearner:
         """One model for each value of ``model``, all grown by the same jobs."""
         key = F.col(self.model).cast("int") if self.model else F.lit(0)
         rows = train.select(key.alias("model"), vector_to_array("features").alias("x"), F.col(self.label).cast("double").alias("y"))
-        borders = self._borders(rows)
-        if not borders:
+        counts = {r["model"]: r["count"] for r in rows.groupBy("model").count().orderBy("model").collect()}
+        if not counts:
             return TreeModels(self, {})
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        portions = rows.mapInArrow(_binned(borders), "model int, n int, bins binary, y binary").rdd.map(_portion)
-        portions = _dealt(portions, list(borders), cores).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            grown = (self._forest if self.step is None else self._boosted)(portions, list(borders))
-        finally:
-            portions.unpersist()
+        borders = self._borders(rows, counts)
+        alone = [m for m, n in counts.items() if self.step is not None and n <= ROWS_ALONE]
+        shared = [m for m in counts if m not in alone]
+        grown = self._grown_alone(_portions(rows, borders, alone), alone) if alone else {}
+        if shared:
+            cores = train.sparkSession.sparkContext.defaultParallelism
+            portions = _dealt(_portions(rows, borders, shared), shared, cores).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                grown |= (self._forest if self.step is None else self._boosted)(portions, shared)
+            finally:
+                portions.unpersist()
         for model, trees in grown.items():
             width = max(map(len, borders[model]))
             values = np.array([np.append(b, np.full(width + 1 - len(b), np.inf)) for b in borders[model]])
@@ -148,14 +165,11 @@ class TreeLearner:
             trees.cut[used] = values[trees.feature[used], trees.cut[used].astype(int)]
         return TreeModels(self, grown)
 
-    def _borders(self, rows: DataFrame) -> dict[int, list[np.ndarray]]:
-        counts = {r["model"]: r["count"] for r in rows.groupBy("model").count().collect()}
-        if not counts:
-            return {}
+    def _borders(self, rows: DataFrame, counts: dict[int, int]) -> dict[int, list[np.ndarray]]:
         share = F.create_map(*(F.lit(v) for m, n in counts.items() for v in (m, BORDER_ROWS / n)))
         some = rows.where(F.rand(self.seed) < share[F.col("model")]).select("model", "x").toArrow()
         model, x = some["model"].to_numpy(), _matrix(some["x"].combine_chunks())
-        return {m: [bin_borders(column) for column in x[model == m].T] for m in sorted(counts)}
+        return {m: [bin_borders(column) for column in x[model == m].T] for m in counts}
 
     def _target(self, y: np.ndarray, score: np.ndarray, first: bool) -> np.ndarray:
         if self.surge:
@@ -163,6 +177,29 @@ class TreeLearner:
             return sign if first else 4 * sign / (1 + np.exp(2 * sign * score))
         return y if first else 2 * (y - score)
 
+    def _grown_alone(self, portions: RDD, models: list[int]) -> dict[int, Trees]:
+        """Boosted trees of models with few rows, each model in a task of its own."""
+        rank = {m: i for i, m in enumerate(models)}
+
+        def grow(own: Iterator[tuple]) -> Iterator[tuple[int, Trees]]:
+            own = [portion for _, portion in own]
+            return iter([(own[0][0], self._boosted_alone(*_merged(own)[1:]))] if own else [])
+
+        return dict(portions.keyBy(lambda p: rank[p[0]]).partitionBy(len(models), int).mapPartitions(grow).collect())
+
+    def _boosted_alone(self, bins: np.ndarray, y: np.ndarray, score: np.ndarray) -> Trees:
+        done = []
+        for number in range(self.trees):
+            tree, node = Trees.empty(1, self.depth), np.zeros(len(y), np.min_scalar_type(2**self.depth))
+            target = self._target(y, score, number == 0)
+            for level in range(self.depth):
+                tree.grow(0, level, node_sums(bins, node, 2**level, target, None), self.min_rows)
+                node = tree.below(bins, 0, level, node)
+            tree.value *= self.step if number else 1.0
+            score = score + tree.value[0][node]
+            done.append(tree)
+        return joined(done)
+
     def _boosted(self, portions: RDD, models: list[int]) -> dict[int, Trees]:
         done: dict[int, list[Trees]] = {m: [] for m in models}
         before, state = portions, portions
@@ -308,6 +345,12 @@ def _binned(borders: dict[int, list[np.ndarray]]):
     return run
 
 
+def _portions(rows: DataFrame, borders: dict[int, list[np.ndarray]], models: list[int]) -> RDD:
+    """The rows of some models as bin numbers, many rows in one."""
+    chosen = rows.where(F.col("model").isin(models))
+    return chosen.mapInArrow(_binned(borders), "model int, n int, bins binary, y binary").rdd.map(_portion)
+
+
 def _portion(row) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     """Model, bins with one row per feature, labels and scores so far."""
     y = np.frombuffer(row["y"])

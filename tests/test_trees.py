@@ -52,8 +52,33 @@ def test_models_fitted_together_equal_plain_boosting(data):
         assert np.allclose(part.prediction, want)
 
 
-def test_models_fitted_together_share_their_jobs(spark, data):
+def test_models_of_many_rows_equal_those_grown_in_one_task(data, monkeypatch):
+    for surge in (False, True):
+        rows = data.withColumn("y", (F.col("y") > 2).cast("double")) if surge else data
+        learner = TreeLearner(trees=4, depth=3, step=0.1, min_rows=3, model="m", surge=surge)
+        alone = learner.fit(rows).trees
+        with monkeypatch.context() as patched:
+            patched.setattr("mensis.operators.trees.ROWS_ALONE", 0)
+            shared = learner.fit(rows).trees
+        assert alone.keys() == shared.keys() == {0, 1}
+        for m in alone:
+            assert np.array_equal(alone[m].feature, shared[m].feature)
+            assert np.allclose(alone[m].value, shared[m].value)
+
+
+def test_models_of_few_rows_need_no_job_for_each_tree(spark, data):
+    tracker, counts = spark.sparkContext.statusTracker(), []
+    for trees in (1, 5):
+        spark.sparkContext.setJobGroup(f"few-rows-{trees}", "")
+        TreeLearner(trees=trees, depth=2, step=0.1, model="m").fit(data)
+        counts.append(len(tracker.getJobIdsForGroup(f"few-rows-{trees}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert counts[0] == counts[1] > 0
+
+
+def test_models_fitted_together_share_their_jobs(spark, data, monkeypatch):
     """The number of jobs depends on the trees, not on how many models grow them."""
+    monkeypatch.setattr("mensis.operators.trees.ROWS_ALONE", 0)
     tracker, counts = spark.sparkContext.statusTracker(), []
     for models in (1, 2):
         spark.sparkContext.setJobGroup(f"trees-{models}", "")
@@ -64,6 +89,7 @@ def test_models_fitted_together_share_their_jobs(spark, data):
 
 
 def test_replayed_scores_equal_running_ones(data, monkeypatch):
+    monkeypatch.setattr("mensis.operators.trees.ROWS_ALONE", 0)
     learner = TreeLearner(trees=5, depth=2, step=0.1)
     whole = learner.fit(data).trees[0]
     monkeypatch.setattr("mensis.operators.trees.REPLAYED_ROUNDS", 2)
